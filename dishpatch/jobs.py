@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dishpatch.plans import changes as C
+from dishpatch.plans import quality as Q
 from dishpatch.plans import reports as R
 from dishpatch.plans import views as V
 from dishpatch.sources.tables import Tables
@@ -109,3 +111,67 @@ def approx_unique_customers_by_restaurant(spark: SparkSession, data_dir: str) ->
 
 def approx_delivery_minutes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_delivery_minutes_quantiles(_t(spark, data_dir))
+
+
+# --- data quality -----------------------------------------------------------
+
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_unique_keys(_t(spark, data_dir))
+
+
+def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_required_columns(_t(spark, data_dir))
+
+
+def check_enum_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_enum_domains(_t(spark, data_dir))
+
+
+def check_text_and_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_text_and_json(_t(spark, data_dir))
+
+
+def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_value_ranges(_t(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_foreign_keys(_t(spark, data_dir))
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.table_row_counts(_t(spark, data_dir))
+
+
+# --- changes ----------------------------------------------------------------
+
+def recompute_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.recompute_order_totals(_t(spark, data_dir))
+
+
+def recompute_restaurant_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.recompute_restaurant_ratings(_t(spark, data_dir))
+
+
+def audit_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.audit_order_totals(_t(spark, data_dir))
+
+
+def apply_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.apply_line_changes(_t(spark, data_dir))
+
+
+def place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.place_orders(_t(spark, data_dir))
+
+
+def delete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.delete_orders(_t(spark, data_dir))
+
+
+def set_customer_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.set_customer_preferences(_t(spark, data_dir))
+
+
+def annotate_shipping_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.annotate_shipping_labels(_t(spark, data_dir))

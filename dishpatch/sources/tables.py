@@ -120,6 +120,8 @@ class Tables(Mapping[str, DataFrame]):
         self.spark = spark
         self.data_dir = data_dir
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._given: set[str] = set(self._frames)
+        self._paths: dict[str, list[str]] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Tables":
@@ -154,9 +156,22 @@ class Tables(Mapping[str, DataFrame]):
         return len(list(iter(self)))
 
     def replace(self, **frames: DataFrame) -> "Tables":
-        merged = dict(self._frames)
+        merged = {n: f for n, f in self._frames.items() if n in self._given}
         merged.update(frames)
-        return Tables(self.spark, self.data_dir, merged)
+        out = Tables(self.spark, self.data_dir, merged)
+        out._paths = {n: p for n, p in self._paths.items() if n not in frames}
+        return out
+
+    def paths(self, name: str) -> list[str] | None:
+        """Parquet paths holding table ``name`` as this set sees it, if known."""
+        if name in self._paths:
+            return list(self._paths[name])
+        if name not in self._given and self.data_dir is not None and name in SCHEMAS:
+            return [table_path(self.data_dir, name)]
+        return None
+
+    def set_paths(self, paths: dict[str, list[str]]) -> None:
+        self._paths.update({n: list(p) for n, p in paths.items()})
 
     def subset(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {n: self[n] for n in names}
