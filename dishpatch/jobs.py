@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dishpatch.plans import analytics as A
 from dishpatch.plans import changes as C
+from dishpatch.plans import ml as M
 from dishpatch.plans import quality as Q
 from dishpatch.plans import reports as R
 from dishpatch.plans import views as V
 from dishpatch.sources.tables import Tables
+from dishpatch.streaming import feeds as S
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -175,3 +178,93 @@ def set_customer_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annotate_shipping_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.annotate_shipping_labels(_t(spark, data_dir))
+
+
+# --- chart tables -----------------------------------------------------------
+
+def delivery_minutes_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.delivery_minutes_histogram(_t(spark, data_dir))
+
+
+def delivery_dataset_minutes_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.delivery_dataset_minutes_histogram(_t(spark, data_dir))
+
+
+def vehicle_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.vehicle_failure_rates(_t(spark, data_dir))
+
+
+def retention_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.retention_category_counts(_t(spark, data_dir))
+
+
+def spend_by_retention_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.spend_by_retention_points(_t(spark, data_dir))
+
+
+def rating_revenue_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.rating_revenue_points(_t(spark, data_dir))
+
+
+def prep_vs_delivery_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.prep_vs_delivery_points(_t(spark, data_dir))
+
+
+# --- models -----------------------------------------------------------------
+
+def churn_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.churn_dataset(_t(spark, data_dir))
+
+
+def churn_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.churn_holdout_split(_t(spark, data_dir))
+
+
+def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.train_churn_model(_t(spark, data_dir)).scored
+
+
+def delivery_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.delivery_feature_statistics(_t(spark, data_dir))
+
+
+def delivery_holdout_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.delivery_holdout_splits(_t(spark, data_dir))
+
+
+def train_delivery_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.train_delivery_time_model(_t(spark, data_dir)).scored
+
+
+def train_delivery_time_model_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.train_delivery_time_model(_t(spark, data_dir), corrected=True).scored
+
+
+def train_delivery_failure_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.train_delivery_failure_model(_t(spark, data_dir)).scored
+
+
+def score_delivery_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.score_delivery_failure_risk(_t(spark, data_dir))
+
+
+def segment_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.segment_restaurants(_t(spark, data_dir)).scored
+
+
+# --- streams ----------------------------------------------------------------
+
+def ingest_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.ingest_order_changes(spark, data_dir)
+
+
+def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.stream_order_totals(spark, data_dir, _t(spark, data_dir))
+
+
+def stream_restaurant_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.stream_restaurant_ratings(spark, data_dir, _t(spark, data_dir))
+
+
+def stream_place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.stream_place_orders(spark, data_dir, _t(spark, data_dir))
