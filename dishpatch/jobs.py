@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dishpatch.plans import analytics as A
 from dishpatch.plans import changes as C
+from dishpatch.plans import load as L
 from dishpatch.plans import ml as M
 from dishpatch.plans import quality as Q
+from dishpatch.plans import refresh as RF
 from dishpatch.plans import reports as R
+from dishpatch.plans import search as SE
 from dishpatch.plans import views as V
 from dishpatch.sources.tables import Tables
 from dishpatch.streaming import feeds as S
@@ -268,3 +271,29 @@ def stream_restaurant_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.stream_place_orders(spark, data_dir, _t(spark, data_dir))
+
+
+# --- loading, publishing, export, search, refresh ---------------------------
+
+def load_domain_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.load_domain_tables(_t(spark, data_dir))
+
+
+def apply_column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.column_defaults_report(spark, data_dir)
+
+
+def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.publish_views(_t(spark, data_dir))
+
+
+def export_retention_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RF.export_retention_csv(_t(spark, data_dir))
+
+
+def search_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SE.search_menu_items(_t(spark, data_dir))
+
+
+def refresh_all_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RF.refresh_all_outputs(_t(spark, data_dir))
