@@ -63,8 +63,12 @@ class Snapshot:
 
     @classmethod
     def for_job(cls, t: Tables, job: str, *params: object) -> "Snapshot":
+        """The snapshot of ``job`` over ``t``'s inputs. The session setting
+        ``spark.dishpatch.runTag`` starts a new series of snapshots (for
+        example one per scheduled run) instead of reusing published ones."""
         spark = t.spark
-        key = run_key(job, t.data_dir, *params) if t.data_dir else uuid.uuid4().hex[:16]
+        tag = spark.conf.get("spark.dishpatch.runTag", "")
+        key = run_key(job, t.data_dir, tag, *params) if t.data_dir else uuid.uuid4().hex[:16]
         return cls(spark, f"{work_root(spark)}/dishpatch/{job}/{key}")
 
     # -- writing -------------------------------------------------------------
