@@ -93,6 +93,7 @@ def improve(weights: Weights, window: np.ndarray, n: np.ndarray, seed: int, step
     """Adam steps on windows drawn in proportion to their counts."""
     weights = tuple(w.copy() for w in weights)
     mean, spread = ([np.zeros_like(w) for w in weights] for _ in range(2))
+    symbols = np.arange(SYMBOLS)[:, None]
     draw, total = np.random.default_rng(seed), np.cumsum(n, dtype=np.float64)
     for t in range(1, STEPS + 1):
         used = window[np.searchsorted(total, draw.random(BATCH) * total[-1], side="right").clip(0, len(n) - 1)]
@@ -102,9 +103,7 @@ def improve(weights: Weights, window: np.ndarray, n: np.ndarray, seed: int, step
         error[np.arange(BATCH), used & SYMBOLS - 1] -= 1
         error /= BATCH
         back = error @ weights[2].T * (1 - hidden**2)
-        embed = np.zeros_like(weights[0])
-        for i, g in enumerate(given):
-            np.add.at(embed[i], g, back)
+        embed = np.stack([(g == symbols).astype(np.float32) @ back for g in given])
         for i, slope in enumerate((embed, back.sum(0), hidden.T @ error, error.sum(0))):
             mean[i] = 0.9 * mean[i] + 0.1 * slope
             spread[i] = 0.99 * spread[i] + 0.01 * slope**2
@@ -136,7 +135,7 @@ def train_windows(docs: DataFrame) -> Weights:
     counts = written(count_windows(docs).withColumn("share", share), "windows")
     weights = fresh_weights()
     for round_ in range(ROUNDS):
-        found = counts.groupBy("share").applyInPandas(
+        found = counts.repartition(SHARES, "share").groupBy("share").applyInPandas(
             share_trainer(weights, round_), "share int, n double, weights array<float>").collect()
         if not found:
             break
