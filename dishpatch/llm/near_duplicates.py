@@ -2,9 +2,10 @@
 
 Each sketch of a text keeps its few smallest labelled shingles in text order, so two
 texts meet in it if these shingles and their order survived the edits. Texts that meet
-are compared with one leader each, not with each other: first with the text that most
-others resemble, then with leaders of small random groups, as long as links turn up
-between classes. Every link is verified by a banded alignment of the whole texts.
+are first compared with one leader, the text that most others resemble. What this leaves
+in different classes is compared within small groups; larger crowds are dealt into new
+random groups as long as that finds links. Every link is verified by a banded alignment
+of the whole texts.
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ from pyspark.sql import functions as F
 
 from dishpatch.llm.components import components
 from dishpatch.llm.hashing import WordHashes
-from dishpatch.llm.shingles import labelled_shingles, order_sketches, similar_in_order, word_hashes
+from dishpatch.llm.shingles import (
+    labelled_shingles, order_sketches, shared_counts, similar_in_order, word_hashes)
 from dishpatch.llm.storage import written
 from dishpatch.llm.texts import map_texts
 
 SIMILARITY = 0.8
 SKETCHES, MINIMA = 16, 3
-GROUP = 16
+GROUP = 48
 
 
 def profiles(docs: DataFrame) -> DataFrame:
@@ -74,6 +76,37 @@ def verified(pairs: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
             .mapInArrow(compare, "a long, b long"))
 
 
+def links_in_groups(met: DataFrame, shingles: DataFrame, round_: int, least: float) -> DataFrame:
+    """Links (a, b) between classes whose texts are similar, within groups of few texts.
+
+    Crowds that fit into one group are only compared in the first round.
+    """
+    groups = F.ceil(F.col("crowd") / GROUP)
+    dealt = (met.where((groups > 1) | F.lit(round_ == 1))
+             .withColumn("part", F.pmod(F.xxhash64("id", "sketch", F.lit(round_)), groups)))
+    mixed = (dealt.groupBy("sketch", "part").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+             .where("low < high").select("sketch", "part"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        rows = sorted(zip(group["id"].to_pylist(), group["class"].to_pylist(),
+                          (x.values.to_numpy() for x in group["shingles"])), key=lambda r: r[0])
+        merged = {class_: class_ for _, class_, _ in rows}
+        sizes = np.array([len(x) for _, _, x in rows])
+        needed = least * (sizes[:, None] + sizes) / (1 + least) - 1e-6
+        found = []
+        for i, j in np.argwhere(np.tril(shared_counts([x for _, _, x in rows]) >= needed, -1)).tolist():
+            a, b = rows[i][1], rows[j][1]
+            if merged[a] != merged[b] and similar_in_order(rows[i][2], rows[j][2], least):
+                found.append((a, b))
+                old, new = merged[a], merged[b]
+                merged = {k: new if v == old else v for k, v in merged.items()}
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()),
+                         "b": pa.array([b for _, b in found], pa.int64())})
+
+    return (dealt.join(mixed, ["sketch", "part"]).select("sketch", "part", "id", "class").join(shingles, "id")
+            .groupBy("sketch", "part").applyInArrow(compare, "a long, b long"))
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Per document: doc_id, class_id (the smallest doc_id of its class).
 
@@ -89,34 +122,24 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     met = texts.select("id", "size", F.explode("sketches").alias("sketch"))
     crowds = met.groupBy("sketch").agg(F.count("*").alias("crowd")).where("crowd > 1")
     met = written(met.join(crowds, "sketch"), "met")
-    resembled = met.groupBy("id").agg(F.sum("crowd").alias("resembled"))
-    met = written(met.join(resembled, "id"), "met")
+    resembled = written(met.groupBy("id").agg(F.sum("crowd").alias("resembled")), "resembled")
     shingles = written(shingles_of(docs, resembled.select("id")), "shingles")
 
-    links, classes, round_ = None, None, 0
-    while True:
-        own = met.withColumn("class", F.col("id")) if classes is None else (
-            met.join(classes, "id", "left").withColumn("class", F.coalesce("component", "id")).drop("component"))
-        if round_ == 0:
-            own = own.withColumn("part", F.lit(0)).withColumn("rank", F.col("resembled"))
-        else:
-            draw = F.xxhash64("id", "sketch", F.lit(round_))
-            own = (own.withColumn("part", F.pmod(draw, F.ceil(F.col("crowd") / GROUP)))
-                   .withColumn("rank", F.xxhash64("id", F.lit(round_))))
-        leaders = (own.groupBy("sketch", "part").agg(F.max(F.struct("rank", "id", "size", "class")).alias("b"))
-                   .select("sketch", "part", "b"))
-        pairs = (own.join(leaders, ["sketch", "part"])
-                 .where((F.col("class") != F.col("b.class"))
-                        & (F.least("size", "b.size") >= least * F.greatest("size", "b.size")))
-                 .select(F.col("id").alias("a"), F.col("b.id").alias("b")).distinct())
-        new = written(verified(written(pairs, "pairs"), shingles, least), "links")
-        if new.isEmpty():
-            break
-        links = new if links is None else links.union(new)
-        classes = components(links)
+    ranked = met.join(resembled, "id")
+    leaders = ranked.groupBy("sketch").agg(F.max(F.struct("resembled", "id", "size")).alias("b"))
+    pairs = (ranked.join(leaders, "sketch")
+             .where((F.col("id") != F.col("b.id"))
+                    & (F.least("size", "b.size") >= least * F.greatest("size", "b.size")))
+             .select(F.col("id").alias("a"), F.col("b.id").alias("b")).distinct())
+    links = written(verified(written(pairs, "pairs"), shingles, least), "links")
+    met, round_ = met.withColumn("class", F.col("id")), 0
+    while not links.isEmpty() or round_ == 0:
+        joined = components(links).withColumnRenamed("id", "class")
+        met = written(met.join(joined, "class", "left")
+                      .select("id", "sketch", "crowd", F.coalesce("component", "class").alias("class")), "met")
         round_ += 1
-    named = texts.select("content", "id")
-    if classes is not None:
-        named = named.join(classes, "id", "left").withColumn("id", F.coalesce("component", "id"))
-    return (rows.join(named.select("content", F.col("id").alias("class_id")), "content", "left")
+        links = written(links_in_groups(met, shingles, round_, least), "links")
+    classes = met.select("id", "class").distinct()
+    named = texts.select("content", "id").join(classes, "id", "left")
+    return (rows.join(named.select("content", F.coalesce("class", "id").alias("class_id")), "content", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))

@@ -82,3 +82,18 @@ def similar_in_order(a: np.ndarray, b: np.ndarray, least: float) -> bool:
         place = bisect_left(ends, j)
         ends[place:place + 1] = [j]
     return len(ends) >= needed
+
+
+def shared_counts(texts: list[np.ndarray], width: int = 16_384) -> np.ndarray:
+    """Number of shingles that each two of a few texts share, in any order."""
+    owner = np.repeat(np.arange(len(texts)), [*map(len, texts)])
+    values, column = np.unique(np.concatenate(texts), return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(texts), len(texts)), np.float32)
+    for start in range(0, len(values), width):
+        part = slice(*np.searchsorted(column, (start, start + width)))
+        held = np.zeros((len(texts), width), np.float32)
+        held[owner[part], column[part] - start] = 1
+        shared += held @ held.T
+    return shared
