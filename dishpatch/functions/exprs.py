@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dishpatch.functions.json_check import json_is_valid
+
 #: Regex for a tracking tag with a non-empty body; callers decide on case.
 TRACKING_TAG = "<trackingNumber>[^<]+</trackingNumber>"
 
@@ -65,8 +67,8 @@ def tracking_number(label: Column | str) -> Column:
 
 
 def json_doc(c: Column | str) -> Column:
-    """The text parsed as a VARIANT, NULL when it does not parse."""
-    return F.try_parse_json(_col(c))
+    """The text parsed as a VARIANT, NULL unless it is exactly one JSON document."""
+    return F.when(json_is_valid(_col(c)), F.try_parse_json(_col(c)))
 
 
 def json_type(v: Column) -> Column:

@@ -1,42 +1,25 @@
-"""Strict JSON validity as a vectorised column function.
+"""Strict JSON validity as a column expression.
 
-Spark's ``try_parse_json`` accepts trailing text after the first document
-(``'{"a":1} x'`` parses), so a data-quality rule that needs "exactly one
-well-formed document" uses Python's strict parser over Arrow batches. Only
-values that Spark already parsed reach the parser, so the common case of
-truncated documents is settled in the JVM.
+Spark's ``try_parse_json`` ignores text after the first document, so ``{"a":1} x``
+parses. Inside an array and inside an object such text is an error in at least one of
+the two, and so is an empty document.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _reject_constant(name: str):
-    raise ValueError(name)
-
-
-def _valid(text: str) -> bool:
-    try:
-        json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return False
-    return True
-
-
-@F.pandas_udf(T.BooleanType())
-def _strict_valid(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda s: None if s is None else _valid(s)).astype("boolean")
 
 
 def json_is_valid(c: Column) -> Column:
     """True when the text is exactly one well-formed JSON document (white
-    space around it allowed); NULL for NULL."""
-    return F.when(c.isNull(), F.lit(None).cast("boolean")) \
-        .when(F.try_parse_json(c).isNull(), F.lit(False)) \
-        .otherwise(_strict_valid(c))
+    space around it allowed); NULL for NULL.
+
+    An object may repeat a key; its last value counts. The session setting for
+    this is switched on here, as parsing would reject such objects otherwise.
+    """
+    if session := SparkSession.getActiveSession():
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    in_array = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    return F.when(c.isNotNull(), in_array.isNotNull() & in_object.isNotNull())

@@ -208,7 +208,7 @@ def apply_line_changes(t: Tables, changes: DataFrame | None = None,
     """
     changes = changes_of_kind(t.order_changes if changes is None else changes,
                               *LINE_CHANGE_KINDS)
-    snap = snapshot or Snapshot.for_job(t, "apply_line_changes")
+    snap = snapshot or Snapshot.for_job(t, "apply_line_changes", changes)
     if not snap.published():
         decided = resolve_line_changes(t, changes)
         work = snap.replace("line_change_decisions", decided)
@@ -235,8 +235,13 @@ def resolve_basket_requests(t: Tables, changes: DataFrame) -> DataFrame:
     for accepted requests, the priced lines as an array."""
     req = changes.select("change_id", "customer_id", "restaurant_id", "address_id", "payload",
                          "changed_at", "arrived_at")
-    v = F.try_parse_json("payload")
-    basket = F.when(X.json_type(v).startswith("ARRAY"), F.try_variant_get(v, "$", BASKET))
+    v = X.json_doc("payload")
+    entries = F.when(X.json_type(v).startswith("ARRAY"), F.try_variant_get(v, "$", "array<variant>"))
+    # A missing or null quantity is a bad quantity, not a malformed basket.
+    kind = lambda e, path: F.coalesce(X.json_type(F.try_variant_get(e, path, "variant")), F.lit("VOID"))
+    shaped = F.forall(entries, lambda e: (kind(e, "$.item_id") == "BIGINT")
+                      & kind(e, "$.qty").isin("BIGINT", "VOID"))
+    basket = F.when(shaped, F.try_variant_get(v, "$", BASKET))
     req = req.withColumn("basket", basket)
     cust = present_keys(t.customer_accounts, req, "customer_id").withColumn("_c", F.lit(True))
     rest = present_keys(t.restaurants, req, "restaurant_id").withColumn("_r", F.lit(True))
@@ -275,7 +280,7 @@ def place_orders(t: Tables, changes: DataFrame | None = None,
     row per request.
     """
     changes = changes_of_kind(t.order_changes if changes is None else changes, "place_order")
-    snap = snapshot or Snapshot.for_job(t, "place_orders")
+    snap = snapshot or Snapshot.for_job(t, "place_orders", changes)
     if not snap.published():
         decided = resolve_basket_requests(t, changes)
         accepted = with_sequence(decided.filter(F.col("reject_reason").isNull()),
@@ -334,7 +339,7 @@ def delete_orders(t: Tables, changes: DataFrame | None = None,
     """Delete requested orders with their lines and reviews unless a payment
     or delivery refers to them. Restaurants' rating_avg is left as stored."""
     changes = changes_of_kind(t.order_changes if changes is None else changes, "delete_order")
-    snap = snapshot or Snapshot.for_job(t, "delete_orders")
+    snap = snapshot or Snapshot.for_job(t, "delete_orders", changes)
     if not snap.published():
         req = changes.filter(F.col("order_id").isNotNull()).select("order_id").distinct()
         known = t.food_orders.join(req, "order_id", "left_semi").select("order_id").distinct() \
@@ -371,21 +376,21 @@ def set_customer_preferences(t: Tables, changes: DataFrame | None = None,
     """Merge JSON-object payloads into customers' preferences, key by key,
     later changes winning; malformed stored preferences start empty."""
     changes = changes_of_kind(t.order_changes if changes is None else changes, "set_preference")
-    snap = snapshot or Snapshot.for_job(t, "set_customer_preferences")
+    snap = snapshot or Snapshot.for_job(t, "set_customer_preferences", changes)
     if not snap.published():
         obj = "map<string,variant>"
-        pv = F.try_parse_json("payload")
-        upd = (changes.filter(X.json_type(pv).startswith("OBJECT"))
-               .join(t.customer_accounts.select("customer_id").distinct(), "customer_id", "left_semi")
-               .select("customer_id", "arrived_at", "change_id",
-                       F.explode(F.try_variant_get(pv, "$", obj)).alias("k", "v")))
+        pv = X.json_doc("payload")
+        valid = (changes.filter(X.json_type(pv).startswith("OBJECT"))
+                 .join(t.customer_accounts.select("customer_id").distinct(), "customer_id", "left_semi"))
+        upd = valid.select("customer_id", "arrived_at", "change_id",
+                           F.explode(F.try_variant_get(pv, "$", obj)).alias("k", "v"))
         w = Window.partitionBy("customer_id", "k").orderBy(F.desc("arrived_at"), F.desc("change_id"))
         latest = (upd.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
                   .groupBy("customer_id").agg(F.map_from_entries(F.collect_list(
                       F.struct("k", "v"))).alias("new_keys")))
-        touched = upd.select("customer_id").distinct()
+        touched = valid.select("customer_id").distinct()
         cust = t.customer_accounts.join(touched, "customer_id", "left_semi")
-        sv = F.try_parse_json("preferences_json")
+        sv = X.json_doc("preferences_json")
         old = F.when(X.json_type(sv).startswith("OBJECT"), F.try_variant_get(sv, "$", obj)) \
             .otherwise(F.create_map().cast(obj))
         merged = cust.join(latest, "customer_id", "left").withColumn(
@@ -408,7 +413,7 @@ def annotate_shipping_labels(t: Tables, changes: DataFrame | None = None,
     """Insert courier notes after ``</carrier>`` in each order's delivery label,
     applying an order's notes in arrival order."""
     changes = changes_of_kind(t.order_changes if changes is None else changes, "annotate_label")
-    snap = snapshot or Snapshot.for_job(t, "annotate_shipping_labels")
+    snap = snapshot or Snapshot.for_job(t, "annotate_shipping_labels", changes)
     if not snap.published():
         notes = (changes.filter(F.col("order_id").isNotNull() & F.col("payload").isNotNull())
                  .groupBy("order_id").agg(F.sort_array(F.collect_list(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from dishpatch.operators.quantile import exact_medians
 from dishpatch.operators.split import holdout
 from dishpatch.plans import views as V
-from dishpatch.sources.storage import run_key, work_root
+from dishpatch.sources.storage import input_identity, run_key, work_root
 from dishpatch.sources.tables import Tables
 
 SEED = 42
@@ -117,7 +117,7 @@ def apply_preprocessing(df: DataFrame, numeric: list[str], categorical: str | No
 
 
 def model_path(t: Tables, name: str) -> str:
-    return f"{work_root(t.spark)}/dishpatch/models/{name}/{run_key(name, t.data_dir)}"
+    return f"{work_root(t.spark)}/dishpatch/models/{name}/{run_key(name, input_identity(t))}"
 
 
 # --- metrics ----------------------------------------------------------------

@@ -18,7 +18,7 @@ from dishpatch.plans import ml as M
 from dishpatch.plans import reports as R
 from dishpatch.plans import views as V
 from dishpatch.sources.csv import export_csv, read_export
-from dishpatch.sources.storage import Snapshot, run_key, work_root
+from dishpatch.sources.storage import Snapshot, input_identity, run_key, work_root
 from dishpatch.sources.tables import Tables
 
 RETENTION_SCHEMA = T.StructType([
@@ -42,7 +42,7 @@ def export_retention_csv(t: Tables, root: str | None = None, as_of=None) -> Data
     df = V.customer_retention(t, as_of)
     numeric = [f.name for f in df.schema.fields if f.dataType.typeName() != "string"]
     df = df.fillna(0, subset=numeric)
-    root = root or f"{work_root(t.spark)}/dishpatch/exports/retention/{run_key('retention', t.data_dir)}"
+    root = root or f"{work_root(t.spark)}/dishpatch/exports/retention/{run_key('retention', input_identity(t))}"
     path = export_csv(df, root)
     return read_export(t.spark, path, RETENTION_SCHEMA)
 

@@ -33,8 +33,8 @@ def cutoff_timestamp(as_of: dt.date | str | None, days: int):
     """Midnight ``days`` before ``as_of``, as a zone-less timestamp literal."""
     day = (as_of if isinstance(as_of, dt.date) else
            dt.date.fromisoformat(as_of) if as_of else DEFAULT_AS_OF)
-    start = dt.datetime.combine(day - dt.timedelta(days=days), dt.time())
-    return F.lit(start).cast("timestamp_ntz")
+    # From text, as a datetime literal would pass through the local time zone.
+    return F.lit(f"{day - dt.timedelta(days=days)} 00:00:00").cast("timestamp_ntz")
 
 
 def customers_with_users(t: Tables) -> DataFrame:

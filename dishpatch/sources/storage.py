@@ -53,6 +53,31 @@ def run_key(job: str, *parts: object) -> str:
     return h[:16]
 
 
+def frame_identity(df: DataFrame) -> list[str]:
+    """What a frame is computed from: its plan, and the path, size and time of each
+    file that it reads. A frame without files never equals another."""
+    files = df.inputFiles()
+    if not files:
+        return [uuid.uuid4().hex]
+    return [str(df.semanticHash()), *file_versions(df.sparkSession, files)]
+
+
+def file_versions(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Path, size and modification time of every file at or below the paths."""
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .select("path", "length", "modificationTime").collect())
+    return sorted(f"{r.path} {r.length} {r.modificationTime}" for r in found)
+
+
+def input_identity(t: Tables) -> list[str]:
+    """Equal for two table sets only if every table is the same data."""
+    known = [path for name in t for path in t.paths(name) or []]
+    others = [part for name in t if t.paths(name) is None for part in frame_identity(t[name])]
+    folder = [f"{t.data_dir.rstrip('/')}/*.parquet"] if t.data_dir else []
+    outside = [p for p in known if not (t.data_dir and p.startswith(t.data_dir))]
+    return file_versions(t.spark, folder + outside) + sorted(known) + others
+
+
 class Snapshot:
     """A set of table versions written by one job run."""
 
@@ -63,12 +88,14 @@ class Snapshot:
 
     @classmethod
     def for_job(cls, t: Tables, job: str, *params: object) -> "Snapshot":
-        """The snapshot of ``job`` over ``t``'s inputs. The session setting
+        """The snapshot of ``job`` over ``t``'s present data and the parameters, among
+        which frames count by what they read. The session setting
         ``spark.dishpatch.runTag`` starts a new series of snapshots (for
         example one per scheduled run) instead of reusing published ones."""
         spark = t.spark
         tag = spark.conf.get("spark.dishpatch.runTag", "")
-        key = run_key(job, t.data_dir, tag, *params) if t.data_dir else uuid.uuid4().hex[:16]
+        told = [frame_identity(p) if isinstance(p, DataFrame) else p for p in params]
+        key = run_key(job, tag, input_identity(t), *told)
         return cls(spark, f"{work_root(spark)}/dishpatch/{job}/{key}")
 
     # -- writing -------------------------------------------------------------
