@@ -69,25 +69,34 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     with an occurring window) and near_items (sorted ids of which two rare terms stand at
     most `near` words from their distance, without an exact match). An item shorter than
     the window is one window. Texts without words, and a benchmark without any, match
-    nothing. Rows that repeat, or share a null or repeated id, are judged by their own text.
+    nothing; `near` is at most 20. Rows that repeat, or share a null or repeated id, are judged by their own text.
     """
-    windows = written(benchmark_windows(items, window), "windows")
-    terms = written(rarest_terms(windows, docs), "window-terms")
+    windows = written(benchmark_windows(items, window).withColumn("number", F.monotonically_increasing_id()),
+                      "windows")
+    terms = written(rarest_terms(windows, docs).join(windows.select("phrase", "number"), "phrase")
+                    .select("term", "number", "offset", "place"), "window-terms")
     postings = (docs.select("doc_id", F.posexplode(word_array(F.col("text"))).alias("position", "term"))
                 .join(terms, "term")
-                .select("doc_id", "phrase", "place", (F.col("position") - F.col("offset")).alias("start")))
-    # The second term is also listed in the neighbouring stretches, so each pair meets once.
-    stretch = F.floor(F.col("start") / near)
+                .select("doc_id", "number", "place", (F.col("position") - F.col("offset")).alias("start")))
+    # Starts are gathered as bits by stretches of `near` words. The second term is also listed
+    # in the neighbouring stretches, so each pair meets once: its bits begin a stretch earlier.
+    stretch = F.floor(F.col("start") / near).cast("int")
     stretches = F.when(F.col("place") == 0, F.array(stretch)).otherwise(F.array(stretch - 1, stretch, stretch + 1))
-    starts = lambda place: F.collect_set(F.when(F.col("place") == place, F.col("start")))
-    met = (postings.withColumn("stretch", F.explode(stretches)).groupBy("doc_id", "phrase", "stretch")
-           .agg(starts(0).alias("first"), starts(1).alias("second"))
-           .where((F.size("first") > 0) & (F.size("second") > 0))
-           .withColumn("starts", F.array_intersect("first", "second"))
-           .withColumn("close", F.exists("first", lambda a: F.exists("second", lambda b: F.abs(a - b) <= near)))
-           .where("close"))
-    found = (met.join(windows.select("phrase", "items", F.size("words").alias("length")), "phrase")
-             .groupBy("doc_id").agg(F.collect_list(F.struct("phrase", "length", "items", "starts")).alias("found"))
+    bit = F.expr(f"shiftleft(1L, start - (stretch - place) * {near})")
+    bits = lambda place: F.bit_or(F.when(F.col("place") == place, bit).otherwise(F.lit(0).cast("long")))
+    offsets = F.sequence(F.lit(0), F.lit(near - 1))
+    held = lambda i, column: F.expr(column).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), i)) != 0
+    within = lambda i: F.call_function("shiftright", F.col("second"), i).bitwiseAND(F.lit((1 << 2 * near + 1) - 1)) != 0
+    met = (postings.withColumn("stretch", F.explode(stretches)).groupBy("doc_id", "number", "stretch")
+           .agg(bits(0).alias("first"), bits(1).alias("second"))
+           .where("first <> 0 and second <> 0")
+           .where(F.exists(offsets, lambda i: held(i, "first") & within(i)))
+           .select("doc_id", "number", F.transform(
+               F.filter(offsets, lambda i: held(i, f"first & shiftright(second, {near})")),
+               lambda i: F.col("stretch") * near + i).alias("starts")))
+    phrase = F.when(F.size("starts") > 0, F.col("phrase")).alias("phrase")
+    found = (met.join(windows.select("number", "phrase", "items", F.size("words").alias("length")), "number")
+             .groupBy("doc_id").agg(F.collect_set(F.struct(phrase, "length", "items", "starts")).alias("found"))
              .withColumnRenamed("doc_id", "found_in"))
     whole = docs.join(written(found, "found"), docs["doc_id"].eqNullSafe(F.col("found_in")), "left")
     words = F.col("_words")
