@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dishpatch.plans import analytics as A
 from dishpatch.plans import changes as C
+from dishpatch.plans import demand as D
 from dishpatch.plans import load as L
 from dishpatch.plans import ml as M
+from dishpatch.plans import operations as O
 from dishpatch.plans import quality as Q
 from dishpatch.plans import refresh as RF
 from dishpatch.plans import reports as R
@@ -119,6 +121,28 @@ def approx_delivery_minutes_quantiles(spark: SparkSession, data_dir: str) -> Dat
     return R.approx_delivery_minutes_quantiles(_t(spark, data_dir))
 
 
+# --- operations ---------------------------------------------------------------
+
+def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.reconcile_payments(_t(spark, data_dir))
+
+
+def courier_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.courier_daily_load(_t(spark, data_dir))
+
+
+def restaurant_menu_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.restaurant_menu_coverage(_t(spark, data_dir))
+
+
+def items_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.items_ordered_together(_t(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.customer_cohort_retention(_t(spark, data_dir))
+
+
 # --- data quality -----------------------------------------------------------
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +279,22 @@ def segment_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.segment_restaurants(_t(spark, data_dir)).scored
 
 
+def model_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.model_quality_report(_t(spark, data_dir))
+
+
+def restaurant_segment_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.restaurant_segment_points(_t(spark, data_dir))
+
+
+def restaurant_demand_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.restaurant_demand_dataset(_t(spark, data_dir))
+
+
+def forecast_restaurant_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.forecast_restaurant_demand(_t(spark, data_dir)).scored
+
+
 # --- streams ----------------------------------------------------------------
 
 def ingest_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,7 +324,7 @@ def apply_column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.publish_views(_t(spark, data_dir))
+    return L.publish_views(L.loaded_tables(_t(spark, data_dir)))
 
 
 def export_retention_csv(spark: SparkSession, data_dir: str) -> DataFrame:

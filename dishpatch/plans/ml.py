@@ -3,17 +3,17 @@
 Preprocessing is fitted on training rows only: numeric NULLs take the
 training median, numeric features are divided by their training population
 standard deviation (1 when it is 0, no centring), and vehicle_type is
-one-hot encoded from training values with unseen values all zero. Fitted
-models are saved below the shared work root.
+one-hot encoded from training values with unseen values all zero. It is saved
+with its model as one pipeline, in a snapshot tied to the tables it learnt from.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 from dishpatch.operators.quantile import exact_medians
 from dishpatch.operators.split import holdout
 from dishpatch.plans import views as V
-from dishpatch.sources.storage import input_identity, run_key, work_root
+from dishpatch.sources.storage import Snapshot, work_root
 from dishpatch.sources.tables import Tables
 
 SEED = 42
+ROWS_PER_PART = 100_000
+MAX_DEPTH = 10
+SEGMENT_STARTS = 8
 NUMERIC = list(V.DELIVERY_NUMERIC_FEATURES)
 CATEGORICAL = "vehicle_type"
 SEGMENT_FEATURES = ("revenue", "orders_count", "avg_rating", "avg_delivery_minutes",
@@ -79,45 +82,35 @@ def delivery_feature_statistics(t: Tables, as_of=None) -> DataFrame:
     sd = spark.createDataFrame([(c, sd_row[c]) for c in NUMERIC], "feature string, stddev_pop double")
     numeric = (sd.join(med, "feature", "left")
                .select("feature", "median", "stddev_pop", F.lit(None).cast("string").alias("most_frequent")))
-    top = (d.filter(F.col(CATEGORICAL).isNotNull()).groupBy(CATEGORICAL).count()
-           .orderBy(F.desc("count"), F.asc(CATEGORICAL)).limit(1)
-           .select(F.lit(CATEGORICAL).alias("feature"), F.lit(None).cast("double").alias("median"),
-                   F.lit(None).cast("double").alias("stddev_pop"),
-                   F.col(CATEGORICAL).alias("most_frequent")))
-    return numeric.unionByName(top)
+    return numeric.unionByName(most_frequent(d).select(
+        F.lit(CATEGORICAL).alias("feature"), F.lit(None).cast("double").alias("median"),
+        F.lit(None).cast("double").alias("stddev_pop"), "most_frequent"))
+
+
+def most_frequent(d: DataFrame) -> DataFrame:
+    """The vehicle type of most rows, ties to the smaller one."""
+    return (d.filter(F.col(CATEGORICAL).isNotNull()).groupBy(CATEGORICAL).count()
+            .orderBy(F.desc("count"), F.asc(CATEGORICAL)).limit(1)
+            .select(F.col(CATEGORICAL).alias("most_frequent")))
 
 
 # --- preprocessing ----------------------------------------------------------
 
-def fit_preprocessing(train: DataFrame, numeric: list[str], categorical: str | None):
-    """Training medians and population deviations, plus an encoder."""
-    meds = {r.feature: r.median for r in exact_medians(train, numeric).collect()}
-    sds = train.agg(*[F.stddev_pop(F.col(c).cast("double")).alias(c) for c in numeric]).first()
-    scale = {c: (sds[c] if sds[c] else 1.0) for c in numeric}
-    stages = []
-    if categorical:
-        stages = [StringIndexer(inputCol=categorical, outputCol="_cat_idx", handleInvalid="keep",
-                                stringOrderType="alphabetAsc"),
-                  OneHotEncoder(inputCol="_cat_idx", outputCol="_cat_vec", dropLast=True)]
-    encoder = Pipeline(stages=stages).fit(train) if stages else None
-    return meds, scale, encoder
-
-
-def apply_preprocessing(df: DataFrame, numeric: list[str], categorical: str | None,
-                        fitted) -> DataFrame:
-    meds, scale, encoder = fitted
-    cols = [(F.coalesce(F.col(c).cast("double"), F.lit(meds.get(c) or 0.0)) / F.lit(scale[c]))
-            .alias(f"_n_{c}") for c in numeric]
-    out = df.select("*", *cols)
-    inputs = [f"_n_{c}" for c in numeric]
-    if encoder is not None:
-        out = encoder.transform(out)
-        inputs.append("_cat_vec")
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(out)
-
-
-def model_path(t: Tables, name: str) -> str:
-    return f"{work_root(t.spark)}/dishpatch/models/{name}/{run_key(name, input_identity(t))}"
+def preprocessing(train: DataFrame) -> list:
+    """Pipeline stages for the delivery features, with statistics of the training rows."""
+    medians = {r.feature: r.median for r in exact_medians(train, NUMERIC).collect()}
+    scales = train.agg(*[F.stddev_pop(F.col(c).cast("double")).alias(c) for c in NUMERIC]).first()
+    filled = [f"coalesce(double({c}), {float(medians.get(c) or 0)!r}D) / {float(scales[c] or 1)!r}D AS _n_{c}"
+              for c in NUMERIC]
+    mode = most_frequent(train).first()
+    value = f"coalesce({CATEGORICAL}, '{mode.most_frequent}')" if mode else CATEGORICAL
+    return [
+        SQLTransformer(statement=f"SELECT *, {', '.join(filled)}, {value} AS _cat FROM __THIS__"),
+        StringIndexer(inputCol="_cat", outputCol="_cat_idx", handleInvalid="keep",
+                      stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCol="_cat_idx", outputCol="_cat_vec", dropLast=True),
+        VectorAssembler(inputCols=[*[f"_n_{c}" for c in NUMERIC], "_cat_vec"], outputCol="features"),
+    ]
 
 
 # --- metrics ----------------------------------------------------------------
@@ -169,113 +162,139 @@ class Trained:
         self.scored, self.report, self.model, self.path = scored, report, model, path
 
 
-def train_churn_model(t: Tables, save: bool = True) -> Trained:
-    """L2 logistic regression (C = 1), up to 1000 iterations, unscaled."""
-    d = churn_dataset(t).join(churn_holdout_split(t).select("customer_id", "is_test"), "customer_id")
-    d = VectorAssembler(inputCols=["total_orders", "avg_order_value"], outputCol="features") \
-        .transform(d.withColumn("avg_order_value", F.col("avg_order_value").cast("double"))
-                   .withColumn("total_orders", F.col("total_orders").cast("double")))
-    train = d.filter(~F.col("is_test"))
-    n = train.count()
-    lr = LogisticRegression(featuresCol="features", labelCol="inactive", maxIter=1000,
-                            regParam=1.0 / max(n, 1), elasticNetParam=0.0,
-                            standardization=False, tol=1e-8)
-    model = lr.fit(train)
-    prob = vector_to_array(F.col("probability"))[1]
-    scored = model.transform(d.filter("is_test")).select(
-        "customer_id", "inactive", (prob >= 0.5).cast("int").alias("prediction"),
-        prob.alias("probability"))
-    path = None
-    if save:
-        path = model_path(t, "churn")
+def _trained(t: Tables, name: str, params: tuple, rows, fit, score, report) -> Trained:
+    """The stored model of these tables and parameters, fitted first if there is none.
+
+    The rows are written once, in a layout that follows from their number and keys alone,
+    since forests sample their rows by partition. Model, test scores and report are
+    stored together, so later calls and other jobs use the same model.
+    """
+    snap = Snapshot.for_job(t, name, *params)
+    path = f"{snap.path}/model"
+    if not snap.published():
+        data = snap.replace("rows", rows())
+        key = data.columns[0]
+        parts = data.count() // ROWS_PER_PART + 1
+        train = data.where("NOT is_test").repartition(parts, key).sortWithinPartitions(key)
+        model = fit(train)
         model.write().overwrite().save(path)
-    return Trained(scored, classification_report(scored, "inactive"), model, path)
+        scored = snap.replace("scored", score(model.transform(data.where("is_test"))))
+        snap.replace("report", report(scored))
+        snap.publish()
+    return Trained(snap.read("scored"), snap.read("report"), PipelineModel.load(path), path)
 
 
-def _delivery_training(t: Tables, test_flag: str, zero_fill: bool = True, as_of=None):
-    d = delivery_rows(t, as_of, zero_fill=zero_fill)
+def _class_scores(scored: DataFrame, key: str, label: str) -> DataFrame:
+    probability = vector_to_array(F.col("probability"))[1]
+    return scored.select(key, label, (probability >= 0.5).cast("int").alias("prediction"),
+                         probability.alias("probability"))
+
+
+def train_churn_model(t: Tables) -> Trained:
+    """L2 logistic regression (C = 1), up to 1000 iterations, unscaled."""
+    def rows():
+        split = churn_holdout_split(t).select("customer_id", "is_test")
+        return churn_dataset(t).join(split, "customer_id").select(
+            "customer_id", "inactive", "is_test", F.col("total_orders").cast("double"),
+            F.col("avg_order_value").cast("double"))
+
+    def fit(train):
+        return Pipeline(stages=[
+            VectorAssembler(inputCols=["total_orders", "avg_order_value"], outputCol="features"),
+            LogisticRegression(labelCol="inactive", maxIter=1000, regParam=1.0 / max(train.count(), 1),
+                               standardization=False, tol=1e-8),
+        ]).fit(train)
+
+    return _trained(t, "train_churn_model", (), rows, fit,
+                    lambda scored: _class_scores(scored, "customer_id", "inactive"),
+                    lambda scored: classification_report(scored, "inactive"))
+
+
+def _delivery_training(t: Tables, test_flag: str, zero_fill: bool = True) -> DataFrame:
+    d = delivery_rows(t, zero_fill=zero_fill)
     if not zero_fill:
         d = d.filter(F.col("minutes_to_deliver").isNotNull())
-    splits = delivery_holdout_splits(t, as_of).select("delivery_id", test_flag)
-    d = d.join(splits, "delivery_id")
-    train = d.filter(~F.col(test_flag))
-    fitted = fit_preprocessing(train, NUMERIC, CATEGORICAL)
-    return apply_preprocessing(d, NUMERIC, CATEGORICAL, fitted), fitted
+    splits = delivery_holdout_splits(t).select("delivery_id", F.col(test_flag).alias("is_test"))
+    return d.join(splits, "delivery_id")
 
 
-def train_delivery_time_model(t: Tables, num_trees: int = 300, max_depth: int = 10,
-                              corrected: bool = False, save: bool = True) -> Trained:
+def train_delivery_time_model(t: Tables, num_trees: int = 300, max_depth: int = MAX_DEPTH,
+                              corrected: bool = False) -> Trained:
     """Random forest regressor of minutes_to_deliver, all features per split."""
-    d, _ = _delivery_training(t, "in_time_test", zero_fill=not corrected)
-    d = d.withColumn("label", F.col("minutes_to_deliver").cast("double"))
-    rf = RandomForestRegressor(featuresCol="features", labelCol="label", numTrees=num_trees,
-                               maxDepth=max_depth, featureSubsetStrategy="all", seed=SEED)
-    model = rf.fit(d.filter(~F.col("in_time_test")))
-    scored = model.transform(d.filter("in_time_test")).select(
-        "delivery_id", F.col("minutes_to_deliver").cast("bigint").alias("actual_minutes"),
-        F.col("prediction").alias("predicted_minutes"))
-    path = None
-    if save:
-        path = model_path(t, "delivery_time_corrected" if corrected else "delivery_time")
-        model.write().overwrite().save(path)
-    return Trained(scored, regression_metrics(scored, "actual_minutes", "predicted_minutes"),
-                   model, path)
-
-
-def _failure_model(t: Tables, num_trees: int, max_depth: int):
-    d, fitted = _delivery_training(t, "in_failure_test")
-    train = d.filter(~F.col("in_failure_test"))
-    counts = {r[0]: r[1] for r in train.groupBy("failed_flag").count().collect()}
-    n = sum(counts.values())
-    weight = F.lit(None).cast("double")
-    for c, k in counts.items():
-        weight = F.when(F.col("failed_flag") == c, F.lit(n / (2.0 * k))).otherwise(weight)
-    d = d.withColumn("label", F.col("failed_flag").cast("double")).withColumn("w", weight)
-    rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="w",
-                                numTrees=num_trees, maxDepth=max_depth,
-                                featureSubsetStrategy="sqrt", seed=SEED)
-    return rf.fit(d.filter(~F.col("in_failure_test"))), d, fitted
-
-
-def train_delivery_failure_model(t: Tables, num_trees: int = 300, max_depth: int = 10,
-                                 save: bool = True) -> Trained:
-    """Random forest classifier of failed_flag with balanced class weights."""
-    model, d, _ = _failure_model(t, num_trees, max_depth)
-    prob = vector_to_array(F.col("probability"))[1]
-    test = model.transform(d.filter("in_failure_test"))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction") \
-        .evaluate(test)
-    scored = test.select("delivery_id", "failed_flag",
-                         (prob >= 0.5).cast("int").alias("prediction"), prob.alias("probability"))
-    report = classification_report(scored, "failed_flag")
-    report = report.unionByName(t.spark.createDataFrame(
-        [("roc_auc", auc, auc, auc, 0)], report.schema))
-    path = None
-    if save:
-        path = model_path(t, "delivery_failure")
-        model.write().overwrite().save(path)
-    return Trained(scored, report, model, path)
+    def fit(train):
+        forest = RandomForestRegressor(labelCol="minutes_to_deliver", numTrees=num_trees,
+                                       maxDepth=max_depth, featureSubsetStrategy="all", seed=SEED)
+        return Pipeline(stages=[*preprocessing(train), forest]).fit(train)
 
+    return _trained(
+        t, "train_delivery_time_model", (num_trees, max_depth, corrected),
+        lambda: _delivery_training(t, "in_time_test", zero_fill=not corrected), fit,
+        lambda scored: scored.select(
+            "delivery_id", F.col("minutes_to_deliver").cast("bigint").alias("actual_minutes"),
+            F.col("prediction").alias("predicted_minutes")),
+        lambda scored: regression_metrics(scored, "actual_minutes", "predicted_minutes"))
 
-def score_delivery_failure_risk(t: Tables, num_trees: int = 300, max_depth: int = 10) -> DataFrame:
-    """Failure probability of every delivery from the trained failure model."""
-    model, d, _ = _failure_model(t, num_trees, max_depth)
-    prob = vector_to_array(F.col("probability"))[1]
-    return model.transform(d).select("delivery_id", prob.alias("failure_probability"))
+
+def train_delivery_failure_model(t: Tables, num_trees: int = 300, max_depth: int = MAX_DEPTH) -> Trained:
+    """Random forest classifier of failed_flag with balanced class weights."""
+    def fit(train):
+        counts = {r[0]: r[1] for r in train.groupBy("failed_flag").count().collect()}
+        weights = [f"WHEN {c} THEN {sum(counts.values()) / (2.0 * n)!r}D" for c, n in sorted(counts.items())]
+        weighted = train.withColumn("weight", F.expr(f"CASE failed_flag {' '.join(weights)} END"))
+        forest = RandomForestClassifier(labelCol="failed_flag", weightCol="weight", numTrees=num_trees,
+                                        maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=SEED)
+        return Pipeline(stages=[*preprocessing(train), forest]).fit(weighted)
+
+    def report(scored):
+        auc = BinaryClassificationEvaluator(labelCol="failed_flag", rawPredictionCol="probability") \
+            .evaluate(scored)
+        table = classification_report(scored, "failed_flag")
+        return table.unionByName(t.spark.createDataFrame([("roc_auc", auc, auc, auc, 0)], table.schema))
+
+    return _trained(t, "train_delivery_failure_model", (num_trees, max_depth),
+                    lambda: _delivery_training(t, "in_failure_test"), fit,
+                    lambda scored: _class_scores(scored, "delivery_id", "failed_flag"), report)
+
+
+def score_delivery_failure_risk(t: Tables, num_trees: int = 300, max_depth: int = MAX_DEPTH) -> DataFrame:
+    """Failure probability of every delivery, by the stored failure model."""
+    model = train_delivery_failure_model(t, num_trees, max_depth).model
+    probability = vector_to_array(F.col("probability"))[1]
+    return model.transform(delivery_rows(t)).select("delivery_id", probability.alias("failure_probability"))
+
+
+def model_quality_report(t: Tables, num_trees: int = 300) -> DataFrame:
+    """Held-out quality of the churn, failure and time models, one metric a row."""
+    def classes(model: str, trained: Trained) -> DataFrame:
+        table = trained.report.where("class <> 'roc_auc'")
+        one = F.col("class") == "accuracy"
+        metrics = F.when(one, F.array(F.struct(F.lit("accuracy").alias("metric"), F.col("recall").alias("value")))) \
+            .otherwise(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+                                 for m in ("precision", "recall", "f1", "support")]))
+        return table.select(F.lit(model).alias("model"), F.when(one, "all").otherwise(F.col("class")).alias("label"),
+                            F.inline(metrics))
+
+    minutes = train_delivery_time_model(t, num_trees).report
+    return (classes("churn", train_churn_model(t))
+            .unionByName(classes("delivery_failure", train_delivery_failure_model(t, num_trees)))
+            .unionByName(minutes.select(F.lit("delivery_time").alias("model"), F.lit("all").alias("label"),
+                                        F.expr("stack(2, 'mae', mae, 'r2', r2) AS (metric, value)"))))
 
 
 def segment_restaurants(t: Tables, k: int = 3, as_of=None) -> Trained:
-    """K-means on KPI features divided by their population deviation;
-    segments renumbered by ascending mean revenue."""
+    """K-means on KPI features divided by their population deviation; the best of
+    several starts. Segments are numbered by ascending mean revenue."""
+    work_root(t.spark)  # sets the checkpoint folder of a local session
     kpi = V.restaurant_kpis(t, as_of).select(
         "restaurant_id", *[F.col(c).cast("double").alias(c) for c in SEGMENT_FEATURES])
     sds = kpi.agg(*[F.stddev_pop(c).alias(c) for c in SEGMENT_FEATURES]).first()
     scaled = kpi.select("restaurant_id", "revenue", *[
         (F.col(c) / F.lit(sds[c] if sds[c] else 1.0)).alias(f"_s_{c}") for c in SEGMENT_FEATURES])
     assembled = VectorAssembler(inputCols=[f"_s_{c}" for c in SEGMENT_FEATURES],
-                                outputCol="features").transform(scaled)
-    model = KMeans(k=k, seed=SEED, maxIter=300, featuresCol="features",
-                   predictionCol="cluster").fit(assembled)
+                                outputCol="features").transform(scaled).checkpoint()
+    means = KMeans(k=k, maxIter=300, tol=0.0, featuresCol="features", predictionCol="cluster")
+    model = min((means.copy({means.seed: SEED + i}).fit(assembled) for i in range(SEGMENT_STARTS)),
+                key=lambda fitted: fitted.summary.trainingCost)
     clustered = model.transform(assembled)
     order = (clustered.groupBy("cluster").agg(F.avg("revenue").alias("mr"))
              .orderBy("mr", "cluster").collect())
@@ -288,9 +307,7 @@ def segment_restaurants(t: Tables, k: int = 3, as_of=None) -> Trained:
     return Trained(out, sizes, model)
 
 
-__all__ = [
-    "churn_dataset", "churn_holdout_split", "delivery_holdout_splits",
-    "delivery_feature_statistics", "train_churn_model", "train_delivery_time_model",
-    "train_delivery_failure_model", "score_delivery_failure_risk", "segment_restaurants",
-    "classification_report", "regression_metrics",
-]
+def restaurant_segment_points(t: Tables, as_of=None) -> DataFrame:
+    """Delivery minutes and revenue of each restaurant, with its segment."""
+    return V.restaurant_kpis(t, as_of).join(segment_restaurants(t, as_of=as_of).scored, "restaurant_id").select(
+        "restaurant_id", "segment", "avg_delivery_minutes", "revenue")

@@ -8,13 +8,14 @@ reused, not recomputed).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dishpatch.plans import analytics as A
 from dishpatch.plans import changes as C
+from dishpatch.plans import demand as D
 from dishpatch.plans import load as L
 from dishpatch.plans import ml as M
+from dishpatch.plans import operations as O
 from dishpatch.plans import reports as R
 from dishpatch.plans import views as V
 from dishpatch.sources.csv import export_csv, read_export
@@ -62,36 +63,60 @@ def apply_change_feed(t: Tables) -> Tables:
     return current
 
 
-def refresh_all_outputs(t: Tables, num_trees: int = 300) -> DataFrame:
-    """Load and validate, apply the change feed, then rebuild every view,
-    report, dataset and model; returns (step, rows) per output."""
-    loaded = L.loaded_tables(t)
-    current = apply_change_feed(loaded)
-    outputs = {
+def outputs_of(current: Tables, num_trees: int) -> dict[str, DataFrame]:
+    """Every view, report, chart table, dataset and model score of one table set, by job name."""
+    return {
         "customer_order_summary": V.customer_order_summary(current),
         "restaurant_performance": V.restaurant_performance(current),
+        "restaurant_performance_corrected": V.restaurant_performance(current, corrected=True),
         "customer_retention_dataset": V.customer_retention(current),
+        "customer_retention_corrected": V.customer_retention(current, corrected=True),
         "delivery_performance_dataset": V.delivery_performance(current),
         "restaurant_kpi_dataset": V.restaurant_kpis(current),
         "top_customers_by_spend": R.top_customers_by_spend(current),
         "top_restaurants_by_revenue": R.top_restaurants_by_revenue(current),
+        "latest_order_totals": R.latest_order_totals(current),
+        "delivery_durations": R.delivery_durations(current),
         "courier_performance": R.courier_performance(current),
+        "courier_performance_corrected": R.courier_performance(current, corrected=True),
         "city_spend_ranking": R.city_spend_ranking(current),
         "restaurant_scorecard": R.restaurant_scorecard(current),
         "top_spice_levels": R.top_spice_levels(current),
         "tracking_numbers": R.tracking_numbers(current),
+        "top_items_per_restaurant": R.top_items_per_restaurant(current),
+        "hourly_order_profile": R.hourly_order_profile(current),
+        "daily_order_activity": R.daily_order_activity(current),
+        "reconcile_payments": O.reconcile_payments(current),
+        "courier_daily_load": O.courier_daily_load(current),
+        "restaurant_menu_coverage": O.restaurant_menu_coverage(current),
+        "items_ordered_together": O.items_ordered_together(current),
+        "customer_cohort_retention": O.customer_cohort_retention(current),
         "delivery_minutes_histogram": A.delivery_minutes_histogram(current),
+        "delivery_dataset_minutes_histogram": A.delivery_dataset_minutes_histogram(current),
         "vehicle_failure_rates": A.vehicle_failure_rates(current),
-        "segment_restaurants": M.segment_restaurants(current).scored,
+        "retention_category_counts": A.retention_category_counts(current),
+        "spend_by_retention_points": A.spend_by_retention_points(current),
+        "rating_revenue_points": A.rating_revenue_points(current),
+        "prep_vs_delivery_points": A.prep_vs_delivery_points(current),
+        "restaurant_segment_points": M.restaurant_segment_points(current),
+        "churn_dataset": M.churn_dataset(current),
+        "restaurant_demand_dataset": D.restaurant_demand_dataset(current),
+        "forecast_restaurant_demand": D.forecast_restaurant_demand(current).scored,
         "train_churn_model": M.train_churn_model(current).scored,
         "train_delivery_time_model": M.train_delivery_time_model(current, num_trees).scored,
         "train_delivery_failure_model": M.train_delivery_failure_model(current, num_trees).scored,
+        "model_quality_report": M.model_quality_report(current, num_trees),
     }
+
+
+def refresh_all_outputs(t: Tables, num_trees: int = 300) -> DataFrame:
+    """Load and validate, apply the change feed, then rebuild every output;
+    returns (output, row_count). A published refresh is only counted again."""
     snap = Snapshot.for_job(t, "refresh_all_outputs", num_trees)
     if not snap.published():
-        for name, df in outputs.items():
+        current = apply_change_feed(L.loaded_tables(t))
+        for name, df in outputs_of(current, num_trees).items():
             snap.replace(name, df)
         snap.publish()
-    rows = [(n, snap.read(n).count()) for n in outputs]
-    return t.spark.createDataFrame(rows, "output string, row_count long").select(
-        "output", F.col("row_count").cast("bigint"))
+    rows = [(name, snap.read(name).count()) for name in snap.tables]
+    return t.spark.createDataFrame(rows, "output string, row_count long")

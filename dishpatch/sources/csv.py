@@ -19,13 +19,17 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true
                "nullValue": "", "emptyValue": ""}
 
 
-def load_csv(spark: SparkSession, path: str, schema: T.StructType,
-             multiline: bool = True, strict: bool = True) -> DataFrame:
-    """Typed CSV scan. ``multiline=False`` lets large files split into many
-    tasks when no field holds a line break."""
-    opts = dict(CSV_OPTIONS, multiLine=str(multiline).lower(),
-                mode="FAILFAST" if strict else "PERMISSIVE", nullValue="NULL")
-    return spark.read.schema(schema).options(**opts).csv(path)
+def load_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Typed scan of CSV files with a header, in which NULL stands for null.
+
+    Columns that the files omit are left out. A value that does not fit its type, or a
+    header in another order than the schema, is an error. Fields may hold line breaks, so
+    each file is read by one task: export large tables as many files.
+    """
+    options = dict(CSV_OPTIONS, nullValue="NULL", lineSep="\n", mode="FAILFAST", enforceSchema="false")
+    header = spark.read.options(**options).csv(path).columns
+    present = T.StructType([f for f in schema if f.name in header]) if header else schema
+    return spark.read.schema(present).options(**options).csv(path)
 
 
 def export_csv(df: DataFrame, root: str) -> str:

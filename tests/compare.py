@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = (
@@ -26,6 +27,8 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(map(_norm, v))
     if v is None:
         return None
     if isinstance(v, float):
@@ -49,7 +52,7 @@ def _norm(v):
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, dict, str)) and pd.isna(x)) else x)
+        out.append(tuple(_norm(None if (not isinstance(x, (list, dict, str, np.ndarray)) and pd.isna(x)) else x)
                          for x in rec))
     return out
 

@@ -13,7 +13,7 @@ from dishpatch.sources.tables import Tables
 
 
 def test_churn_model_quality(spark, sf001):
-    tr = M.train_churn_model(Tables.read(spark, sf001), save=False)
+    tr = M.train_churn_model(Tables.read(spark, sf001))
     pdf = tr.scored.toPandas()
     acc = (pdf.prediction == pdf.inactive).mean()
     majority = max(pdf.inactive.mean(), 1 - pdf.inactive.mean())
@@ -22,7 +22,7 @@ def test_churn_model_quality(spark, sf001):
 
 
 def test_failure_model_ranks_failures_higher(spark, sf001):
-    tr = M.train_delivery_failure_model(Tables.read(spark, sf001), num_trees=20, save=False)
+    tr = M.train_delivery_failure_model(Tables.read(spark, sf001), num_trees=20)
     auc = {r["class"]: r.precision for r in tr.report.collect()}["roc_auc"]
     assert auc >= 0.6
 
