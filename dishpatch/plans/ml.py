@@ -27,6 +27,7 @@ from dishpatch.sources.tables import Tables
 
 SEED = 42
 ROWS_PER_PART = 100_000
+LEAST_PARTS = 16
 MAX_DEPTH = 10
 SEGMENT_STARTS = 8
 NUMERIC = list(V.DELIVERY_NUMERIC_FEATURES)
@@ -174,7 +175,7 @@ def _trained(t: Tables, name: str, params: tuple, rows, fit, score, report) -> T
     if not snap.published():
         data = snap.replace("rows", rows())
         key = data.columns[0]
-        parts = data.count() // ROWS_PER_PART + 1
+        parts = LEAST_PARTS + data.count() // ROWS_PER_PART
         train = data.where("NOT is_test").repartition(parts, key).sortWithinPartitions(key)
         model = fit(train)
         model.write().overwrite().save(path)
