@@ -148,8 +148,8 @@ def city_spend_ranking(t: Tables, n: int = 100) -> DataFrame:
     """Dense rank of customers by spend within their primary city.
 
     Cities compare ignoring case and accents (collation ``UNICODE_CI_AI``).
-    The window is partitioned by city over one row per customer, so even a
-    city holding a third of all customers ranks customers, not orders.
+    A rank depends only on rows that sort before it, so the first ``n`` rows
+    are taken first and only these are ranked, however large a city is.
     """
     cust = V.customers_with_users(t).select("customer_id", "full_name")
     spend = t.food_orders.groupBy("customer_id").agg(
@@ -170,9 +170,9 @@ def city_spend_ranking(t: Tables, n: int = 100) -> DataFrame:
         "customer_id", "full_name", "city", total.alias("total_spent"),
         F.coalesce("orders_count", F.lit(0)).cast("bigint").alias("orders_count"),
         "top_payment_method", pct.cast("decimal(5,2)").alias("tracking_share_pct"))
+        .orderBy(city_key, F.desc("total_spent"), "customer_id").limit(n)
         .withColumn("city_spend_rank", F.dense_rank().over(w).cast("int"))
-        .orderBy(city_key, "city_spend_rank", "customer_id")
-        .limit(n))
+        .orderBy(city_key, "city_spend_rank", "customer_id"))
 
 
 def restaurant_scorecard(t: Tables, n: int = 20) -> DataFrame:
