@@ -6,6 +6,8 @@ whole-stage code generation; none calls back into Python.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,20 +16,16 @@ from dishpatch.functions.json_check import json_is_valid
 #: Regex for a tracking tag with a non-empty body; callers decide on case.
 TRACKING_TAG = "<trackingNumber>[^<]+</trackingNumber>"
 
-#: Accented Latin letters (Latin-1 and Latin Extended-A letters whose
-#: canonical decomposition is a plain letter plus marks) and the plain
-#: letters they fold to, position by position.
-ACCENTED = (
-    "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝàáâãäåçèéêëìíîïñòóôõöùúûüýÿĀāĂăĄąĆ"
-    "ćĈĉĊċČčĎďĒēĔĕĖėĘęĚěĜĝĞğĠġĢģĤĥĨĩĪīĬĭĮįİĴĵĶķĹĺĻļĽľŃńŅņŇňŌōŎŏŐő"
-    "ŔŕŖŗŘřŚśŜŝŞşŠšŢţŤťŨũŪūŬŭŮůŰűŲųŴŵŶŷŸŹźŻżŽž"
-)
-PLAIN = (
-    "AAAAAACEEEEIIIINOOOOOUUUUYaaaaaaceeeeiiiinooooouuuuyyAaAaAaC"
-    "cCcCcCcDdEeEeEeEeEeGgGgGgGgHhIiIiIiIiIJjKkLlLlLlNnNnNnOoOoOo"
-    "RrRrRrSsSsSsSsTtTtUuUuUuUuUuUuWwYyYZzZzZz"
-)
-assert len(ACCENTED) == len(PLAIN)
+
+def _without_marks(letter: str) -> str:
+    """The letter's canonical decomposition, less its accent marks."""
+    return "".join(c for c in unicodedata.normalize("NFD", letter) if unicodedata.category(c) != "Mn")
+
+
+#: Every accented letter of the basic plane that is one plain letter plus marks, and
+#: the plain letters, position by position.
+_FOLDED = {c: plain for c in map(chr, range(0xC0, 0xD800)) if len(plain := _without_marks(c)) == 1 and plain != c}
+ACCENTED, PLAIN = "".join(_FOLDED), "".join(_FOLDED.values())
 
 #: Collation under which text compares ignoring case and accents.
 CI_AI = "UNICODE_CI_AI"
@@ -44,8 +42,9 @@ def is_status(c: Column | str, word: str) -> Column:
 
 
 def fold_key(c: Column | str) -> Column:
-    """Lower-cased text with accents removed (spaces kept)."""
-    return F.lower(F.translate(_col(c), ACCENTED, PLAIN))
+    """Lower-cased text with accents removed, be they part of a letter or marks
+    of their own (spaces kept)."""
+    return F.lower(F.regexp_replace(F.translate(_col(c), ACCENTED, PLAIN), r"\p{Mn}+", ""))
 
 
 def whole_minutes(start: Column | str, end: Column | str) -> Column:
