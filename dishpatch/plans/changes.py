@@ -282,7 +282,7 @@ def place_orders(t: Tables, changes: DataFrame | None = None,
     changes = changes_of_kind(t.order_changes if changes is None else changes, "place_order")
     snap = snapshot or Snapshot.for_job(t, "place_orders", changes)
     if not snap.published():
-        decided = resolve_basket_requests(t, changes)
+        decided = snap.replace("order_decisions", resolve_basket_requests(t, changes))
         accepted = with_sequence(decided.filter(F.col("reject_reason").isNull()),
                                  ["arrived_at", "change_id"], "rank")
         max_order = t.food_orders.agg(F.max("order_id")).first()[0]
