@@ -4,12 +4,14 @@ Each sketch of a text keeps its few smallest labelled shingles in text order, so
 texts meet in it if these shingles and their order survived the edits. Texts that meet
 are first compared with one leader, the text that most others resemble. What this leaves
 in different classes is compared within small groups; larger crowds are dealt into new
-random groups as long as that finds links. Every link is verified by a banded alignment
-of the whole texts.
+random groups as long as that finds links. What then is still apart in a large crowd is
+joined on the rarest shingles of each text, which two similar texts cannot all differ in.
+Every link is verified by a banded alignment of the whole texts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +30,7 @@ from dishpatch.llm.texts import map_texts
 SIMILARITY = 0.8
 SKETCHES, MINIMA = 16, 3
 GROUP = 48
+CELLS = 1 << 22
 
 
 def profiles(docs: DataFrame) -> DataFrame:
@@ -107,6 +110,83 @@ def links_in_groups(met: DataFrame, shingles: DataFrame, round_: int, least: flo
             .groupBy("sketch", "part").applyInArrow(compare, "a long, b long"))
 
 
+def cell_counts(held: DataFrame) -> np.ndarray:
+    """How many shingles of these texts fall into each of `CELLS` cells."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for text in batch["shingles"]:
+                counts[np.unique(text.values.to_numpy()) & CELLS - 1] += 1
+        seen = np.flatnonzero(counts)
+        for cells in np.array_split(seen, len(seen) // 50_000 + 1):
+            yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(counts[cells])], names=["cell", "n"])
+
+    found = held.select("shingles").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(CELLS, np.int64)
+    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def rarest_shingles(met: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
+    """shingle, place, id, class, size: the rarest shingles of the texts in large crowds of
+    several classes, with their places (from 0) in the order of rareness.
+
+    Of n shingles, n - ceil(least * n) + 1 are taken: any text similar by `least` has one of them
+    among its own. This holds for every order that all texts share, so it is enough to know
+    rareness by cells. Shingles alone in their cell are in no other text and only count for the places.
+    """
+    large = met.where(F.col("crowd") > GROUP)
+    mixed = (large.groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+             .where("low < high").select("sketch"))
+    apart = written(large.join(mixed, "sketch", "left_semi").select("id", "class").distinct(), "apart")
+    held = apart.join(shingles, "id").select("id", "class", "shingles")
+    shared = met.sparkSession.sparkContext.broadcast(cell_counts(held))
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = shared.value
+        for batch in batches:
+            for id_, class_, text in zip(*(batch.column(i) for i in range(3))):
+                size, own = len(text), np.unique(text.values.to_numpy())
+                n = counts[own & CELLS - 1]
+                first = np.lexsort((own, n))[:size - math.ceil(least * size - 1e-9) + 1]
+                place = np.flatnonzero(n[first] > 1).astype(np.int32)
+                same = lambda value, kind: pa.array(np.full(len(place), value.as_py(), kind))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own[first[place]]), pa.array(place), same(id_, np.int64), same(class_, np.int64),
+                     pa.array(np.full(len(place), size, np.int32))], names=["shingle", "place", "id", "class", "size"])
+
+    return held.mapInArrow(rank, "shingle int, place int, id long, class long, size int")
+
+
+def pairs_by_rarest(rarest: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of texts from different classes that can be similar by `least`.
+
+    The first shingle that two texts share must leave enough others behind it in both. Each
+    pair is looked up from its shorter text, of which fewer shingles can come first. Whole
+    classes are looked up before their texts, so texts of one class never meet.
+    """
+    needed = lambda total: F.ceil(least * total / (1 + least) - 1e-9)
+    side = lambda name: [F.col(c).alias(f"{c}_{name}") for c in ("left", "id", "class", "size")]
+    rarest = rarest.withColumn("left", F.col("size") - F.col("place"))
+    short = rarest.where(F.col("left") >= needed(2 * F.col("size"))).select("shingle", *side("a"))
+    classes = (rarest.groupBy("shingle", F.col("class").alias("class_b"))
+               .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"), F.max("left").alias("most")))
+    possible = ((F.col("class_a") != F.col("class_b")) & (F.col("size_a") <= F.col("largest"))
+                & (F.least("left_a", "most") >= needed(F.col("size_a") + F.greatest("size_a", "smallest"))))
+    return (short.join(classes.withColumnRenamed("shingle", "theirs"), (F.col("shingle") == F.col("theirs")) & possible)
+            .select(*short.columns, "class_b").join(rarest.select("shingle", *side("b")), ["shingle", "class_b"])
+            .where((F.col("size_a") <= F.col("size_b"))
+                   & (F.least("left_a", "left_b") >= needed(F.col("size_a") + F.col("size_b"))))
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
+
+
+def joined_classes(met: DataFrame, links: DataFrame) -> DataFrame:
+    """The texts and their sketches, with linked classes (a, b) made one."""
+    joined = components(links).withColumnRenamed("id", "class")
+    return written(met.join(joined, "class", "left")
+                   .select("id", "sketch", "crowd", F.coalesce("component", "class").alias("class")), "met")
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Per document: doc_id, class_id (the smallest doc_id of its class).
 
@@ -134,12 +214,16 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
     links = written(verified(written(pairs, "pairs"), shingles, least), "links")
     met, round_ = met.withColumn("class", F.col("id")), 0
     while not links.isEmpty() or round_ == 0:
-        joined = components(links).withColumnRenamed("id", "class")
-        met = written(met.join(joined, "class", "left")
-                      .select("id", "sketch", "crowd", F.coalesce("component", "class").alias("class")), "met")
+        met = joined_classes(met, links)
         round_ += 1
         links = written(links_in_groups(met, shingles, round_, least), "links")
+    rarest = written(rarest_shingles(met, shingles, least), "rarest")
+    links = written(verified(written(pairs_by_rarest(rarest, least), "pairs"), shingles, least), "links")
     classes = met.select("id", "class").distinct()
+    if not links.isEmpty():
+        named = lambda end: classes.select(F.col("id").alias(end), F.col("class").alias(f"class_{end}"))
+        links = links.join(named("a"), "a").join(named("b"), "b").selectExpr("class_a a", "class_b b")
+        classes = joined_classes(met, links).select("id", "class").distinct()
     named = texts.select("content", "id").join(classes, "id", "left")
     return (rows.join(named.select("content", F.coalesce("class", "id").alias("class_id")), "content", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
