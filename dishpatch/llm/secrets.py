@@ -22,6 +22,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 SENSITIVE = re.compile(r"(?ai)auth|bearer|credential|key|login|pass|private|pwd|secret|signature|token")
+PRIVATE_KEY = re.compile(r"PRIVATE KEY-----\s*([^-]{16,}?)\s*-----END")
+BETWEEN = re.compile(r"[^A-Za-z0-9]{0,16}")
 CONTEXT, SENSITIVE_WITHIN = 200, 48
 NOVEL_BYTES_PER_CHARACTER = 0.6
 
@@ -47,24 +49,40 @@ def compressor() -> zstandard.ZstdCompressor:
 
 
 def novelty(text: str, start: int, end: int) -> float:
-    """Compressed bytes that text[start:end] adds to its surroundings, per character."""
-    around = (text[max(0, start - CONTEXT):start] + text[end:end + CONTEXT]).encode()
+    """Compressed bytes that text[start:end] adds to its surroundings, per character.
+
+    Other copies of it, also without the name before an equals sign, are blanked out there.
+    """
+    value = max(text[start:end].split("="), key=len)
+    reach, blank = CONTEXT + len(value), " " * len(value)
+    clear = lambda part: part.replace(value, blank) if value else part
+    around = (clear(text[max(0, start - reach):start])[-CONTEXT:] + clear(text[end:end + reach])[:CONTEXT]).encode()
     compress = compressor().compress
     return (len(compress(around + text[start:end].encode())) - len(compress(around))) / (end - start)
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of each secret by start, then by kind; ends are exclusive."""
+    """(kind, start, end) of each secret by start, then by kind; ends are exclusive.
+
+    A candidate that directly follows one in a sensitive context is in it too, so all lines
+    of a wrapped key count. The body of a private key block is one secret.
+    """
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
+    blocks = [m.span(1) for m in PRIVATE_KEY.finditer(text)]
+    found += [("novel", a, b) for a, b in blocks if novelty(text, a, b) >= NOVEL_BYTES_PER_CHARACTER]
     known = sorted(span[1:] for span in found)
+    sensitive_end = None
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
+        taken = any(a < end and start < b for a, b in known)
+        if not (taken or SENSITIVE.search(text, max(0, start - SENSITIVE_WITHIN), start)
+                or sensitive_end is not None and BETWEEN.fullmatch(text, sensitive_end, start)):
+            continue
+        sensitive_end = end
         mixed = re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-        if (mixed and not any(a < end and start < b for a, b in known)
-                and SENSITIVE.search(text, max(0, start - SENSITIVE_WITHIN), start)
-                and novelty(text, start, end) >= NOVEL_BYTES_PER_CHARACTER):
+        if mixed and not taken and novelty(text, start, end) >= NOVEL_BYTES_PER_CHARACTER:
             found.append(("novel", start, end))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
