@@ -3,13 +3,15 @@
 A logistic regression on sparse word pairs and triples gives each paragraph a
 probability for every licence family and for none. The probabilities are calibrated on
 paragraphs that the fit has not seen, and a prediction only stands if the paragraph
-also holds most of the word pairs of one of the family's templates.
+also holds most of the word pairs of one of the family's templates. Notices may be wrapped
+over several lines, with or without comment marks.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -72,6 +74,17 @@ def template_share(words: list[str], family: str) -> float:
     return max(len(p & held) / len(p) for p in pairs)
 
 
+TEMPLATE_PAIRS = [{*zip(t, t[1:])} for texts in TEMPLATES.values() for t in map(words_of, texts)]
+#: A notice that starts in a line ends within so many words after it, some added ones included.
+REACH = 2 * max(map(len, TEMPLATE_PAIRS))
+
+
+def may_hold_notice(words: list[str]) -> bool:
+    """Whether the words, or any part of them, can reach the template share of a notice."""
+    held = {*zip(words, words[1:])}
+    return any(len(p & held) >= TEMPLATE_SHARE * len(p) for p in TEMPLATE_PAIRS)
+
+
 @dataclass
 class LicenseModel:
     families: list[str]
@@ -98,6 +111,45 @@ class LicenseModel:
         share = template_share(words, family)
         return (family, float(chances.max()), share) if share >= TEMPLATE_SHARE else None
 
+    def find_all(self, text: str) -> list[tuple[int, str, float, float]]:
+        """First line and finding of every notice; lines without words end a paragraph."""
+        lines = text.split("\n")
+        found, start = [], 0
+        for i in range(len(lines) + 1):
+            if i == len(lines) or not _WORD.search(lines[i]):
+                paragraph = [words_of(line) for line in lines[start:i]]
+                if may_hold_notice([*chain(*paragraph)]):
+                    found += [(start + at, *notice) for at, notice in self.find_wrapped(paragraph)]
+                start = i + 1
+        return found
+
+    def find_wrapped(self, lines: list[list[str]]) -> list[tuple[int, tuple[str, float, float]]]:
+        """First line and finding of the notices in a paragraph, each over the fewest lines that
+        hold most of its template."""
+        find = lambda first, last: self.find(" ".join(chain(*lines[first:last])))
+        found, start = [], 0
+        while start < len(lines):
+            end, size = start + 1, 0
+            while end < len(lines) and size < REACH:
+                size += len(lines[end])
+                end += 1
+            best, stop = None, start
+            if may_hold_notice([*chain(*lines[start:end])]):
+                for last in range(start + 1, end + 1):
+                    notice = find(start, last)
+                    if notice and (best is None or notice[2] > best[2]):
+                        best, stop = notice, last
+            if best is None:
+                start += 1
+                continue
+            first = start
+            while first + 1 < stop and (notice := find(first + 1, stop)) and notice[0] == best[0] and notice[2] >= best[2]:
+                first, best = first + 1, notice
+            found += [(start + at, notice) for at, notice in self.find_wrapped(lines[start:first])]
+            found.append((first, best))
+            start = stop
+        return found
+
 
 def fit_licenses(background: list[str], seed: int = 3) -> LicenseModel:
     """Train on changed copies of the templates against ordinary paragraphs.
@@ -157,7 +209,7 @@ def train_licenses(docs: DataFrame, rows: int = BACKGROUND_ROWS) -> LicenseModel
 
 
 def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """A row per licence notice: doc_id, paragraph int (its line, from 0), family, probability,
+    """A row per licence notice: doc_id, paragraph int (its first line, from 0), family, probability,
     template_share.
 
     Null and blank texts have none. Repeated rows repeat their notices.
@@ -165,11 +217,11 @@ def find_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
-        find = shared.value.find
+        find = shared.value.find_all
 
         def notices(text):
-            found = ((i, find(line)) for i, line in enumerate((text or "").split("\n")))
-            return [{"paragraph": i, "family": x[0], "probability": x[1], "template_share": x[2]} for i, x in found if x]
+            return [{"paragraph": i, "family": family, "probability": chance, "template_share": share}
+                    for i, family, chance, share in find(text or "")]
 
         return lambda texts: [[notices(t) for t in texts]]
 
