@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dishpatch.llm.bpe import encode_and_decode, tokenizer_spec
 from dishpatch.llm.decontamination import find_passages
 from dishpatch.llm.languages import predict_languages, train_languages
+from dishpatch.llm.lexical_search import search_documents
 from dishpatch.llm.licenses import find_licenses, train_licenses
 from dishpatch.llm.likelihood import score_documents, train_windows
 from dishpatch.llm.near_duplicates import near_duplicate_classes
@@ -15,8 +16,13 @@ from dishpatch.llm.quality import grade_documents, label_grades, train_quality
 from dishpatch.llm.secrets import scan_secrets, spans_text
 from dishpatch.llm.texts import read_table, sha256
 from dishpatch.llm.token_counts import count_tokens
+from dishpatch.llm.urls import judge_urls
 from dishpatch.llm.vector_search import top_matches
 
+#: Domains and path beginnings with a fixed verdict; the longest that fits a URL decides.
+URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
+             ("allow", "com/fr/"), ("block", "com/de/"))
+
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the decoded text."""
@@ -88,3 +94,14 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be kept, by its URL."""
+    return judge_urls(read_table(spark, folder, "pages"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "terms")
