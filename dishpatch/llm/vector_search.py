@@ -8,14 +8,15 @@ cannot change who may be among the best, these possible members get their exact
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK, QUERY_BLOCK = 8_192, 512
+from dishpatch.llm.blocks import integer_vectors, matrix, search_blocks
+
+#: Vector components of a block.
+NUMBERS = 524_288
 BANDS = 24
 CHECKS = 8
 POSSIBLE_PER_RESULT = 60
@@ -67,14 +68,6 @@ class ImpactIndex:
         return self.ids[possible][first], scores[first]
 
 
-def integer_vectors(vectors: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
-    """id and whole-number components; vectors with a null or non-finite part are left out."""
-    parts = F.transform(vector, lambda x: F.floor(F.lit(scale) * x.cast("double")))
-    sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return (vectors.where(F.col(key).isNotNull() & F.col(vector).isNotNull()).where(sound)
-            .select(F.col(key).alias("id"), parts.alias("v")))
-
-
 def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
                 vector: str = "embedding", scale: int = 256) -> DataFrame:
     """The k best other rows for each query row: query_id, rank from 1, the key, score.
@@ -85,31 +78,18 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "ve
     filled up with zeros. Keys must be unique. An empty table or query set gives no rows.
     """
     rows = integer_vectors(vectors, key, vector, scale)
-    blocks = max(1, -(-rows.count() // BLOCK))
-    place = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
-    indexed = rows.withColumn("block", place(blocks, 1))
     asked = integer_vectors(vectors.where(is_query), key, vector, scale)
-    query_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
-    asked = asked.withColumn("part", place(query_blocks, 2)).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    indexed = indexed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-
-    def search(queries: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or block.empty:
-            return pd.DataFrame({"query_id": [], key: [], "score": []}, dtype="int64")
-        size = max(map(len, [*queries["v"], *block["v"]]))
-        whole = lambda column: np.stack([np.pad(np.asarray(v, np.int64), (0, size - len(v))) for v in column])
-        index = ImpactIndex(block["id"].to_numpy(), whole(block["v"]))
-
-        def found() -> Iterator[pd.DataFrame]:
-            for own, query in zip(queries["id"].to_numpy(), whole(queries["v"])):
-                ids, scores = index.best(query, own, k)
-                yield pd.DataFrame({"query_id": own, key: ids, "score": scores})
+    index = lambda block: ImpactIndex(block["id"].to_numpy(), matrix(block["v"]).astype(np.int64))
 
-        return pd.concat(found())
+    def answer(index: ImpactIndex, queries: pa.RecordBatch) -> pa.RecordBatch:
+        whole = matrix(queries["v"], index.vectors.shape[1]).astype(np.int64)
+        own = queries["id"].to_numpy()
+        found = [index.best(query, id_, k) for id_, query in zip(own, whole)]
+        ids, scores = (np.concatenate(column) for column in zip(*found))
+        asker = np.repeat(own, [len(ids) for ids, _ in found])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (asker, ids, scores)], names=["query_id", key, "score"])
 
-    best = asked.groupBy("block", "part").cogroup(indexed.groupBy("block", "part")).applyInPandas(
-        search, f"query_id long, {key} long, score long")
+    best = search_blocks(rows, asked, index, answer, f"query_id long, {key} long, score long", NUMBERS)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), key)
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", key, "score"))
