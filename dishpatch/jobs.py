@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dishpatch.plans import analytics as A
+from dishpatch.plans import baselines as B
 from dishpatch.plans import changes as C
 from dishpatch.plans import demand as D
 from dishpatch.plans import load as L
@@ -55,6 +56,10 @@ def delivery_performance_dataset(spark: SparkSession, data_dir: str) -> DataFram
     return V.delivery_performance(_t(spark, data_dir))
 
 
+def delivery_baselines_as_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.delivery_baselines_as_of_order(_t(spark, data_dir))
+
+
 def restaurant_kpi_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.restaurant_kpis(_t(spark, data_dir))
 
