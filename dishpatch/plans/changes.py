@@ -210,6 +210,7 @@ def apply_line_changes(t: Tables, changes: DataFrame | None = None,
                               *LINE_CHANGE_KINDS)
     snap = snapshot or Snapshot.for_job(t, "apply_line_changes", changes)
     if not snap.published():
+        t = snap.narrowed(t, changes, "order_lines", "food_orders")
         decided = resolve_line_changes(t, changes)
         work = snap.replace("line_change_decisions", decided)
         new_lines, _ = applied_lines(t, work)
@@ -341,6 +342,7 @@ def delete_orders(t: Tables, changes: DataFrame | None = None,
     changes = changes_of_kind(t.order_changes if changes is None else changes, "delete_order")
     snap = snapshot or Snapshot.for_job(t, "delete_orders", changes)
     if not snap.published():
+        t = snap.narrowed(t, changes, "food_orders", "order_lines", "reviews", "payments", "deliveries")
         req = changes.filter(F.col("order_id").isNotNull()).select("order_id").distinct()
         known = t.food_orders.join(req, "order_id", "left_semi").select("order_id").distinct() \
             .withColumn("_known", F.lit(True))
@@ -378,6 +380,7 @@ def set_customer_preferences(t: Tables, changes: DataFrame | None = None,
     changes = changes_of_kind(t.order_changes if changes is None else changes, "set_preference")
     snap = snapshot or Snapshot.for_job(t, "set_customer_preferences", changes)
     if not snap.published():
+        t = snap.narrowed(t, changes, "customer_accounts")
         obj = "map<string,variant>"
         pv = X.json_doc("payload")
         valid = (changes.filter(X.json_type(pv).startswith("OBJECT"))
@@ -415,6 +418,7 @@ def annotate_shipping_labels(t: Tables, changes: DataFrame | None = None,
     changes = changes_of_kind(t.order_changes if changes is None else changes, "annotate_label")
     snap = snapshot or Snapshot.for_job(t, "annotate_shipping_labels", changes)
     if not snap.published():
+        t = snap.narrowed(t, changes, "deliveries")
         notes = (changes.filter(F.col("order_id").isNotNull() & F.col("payload").isNotNull())
                  .groupBy("order_id").agg(F.sort_array(F.collect_list(
                      F.struct("arrived_at", "change_id", "payload"))).alias("notes")))

@@ -96,6 +96,12 @@ PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
     "order_changes": ("change_id",),
 }
 
+#: The key by which tables that change are stored in buckets.
+BUCKET_KEYS: dict[str, str] = {
+    "customer_accounts": "customer_id", "food_orders": "order_id", "order_lines": "order_id",
+    "payments": "order_id", "deliveries": "order_id", "reviews": "order_id",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of one table below a data folder (one Parquet dataset each)."""
@@ -122,6 +128,7 @@ class Tables(Mapping[str, DataFrame]):
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._given: set[str] = set(self._frames)
         self._paths: dict[str, list[str]] = {}
+        self._buckets: dict[str, int] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Tables":
@@ -160,6 +167,7 @@ class Tables(Mapping[str, DataFrame]):
         merged.update(frames)
         out = Tables(self.spark, self.data_dir, merged)
         out._paths = {n: p for n, p in self._paths.items() if n not in frames}
+        out._buckets = {n: b for n, b in self._buckets.items() if n not in frames}
         return out
 
     def paths(self, name: str) -> list[str] | None:
@@ -170,8 +178,13 @@ class Tables(Mapping[str, DataFrame]):
             return [table_path(self.data_dir, name)]
         return None
 
-    def set_paths(self, paths: dict[str, list[str]]) -> None:
+    def set_paths(self, paths: dict[str, list[str]], buckets: dict[str, int] | None = None) -> None:
         self._paths.update({n: list(p) for n, p in paths.items()})
+        self._buckets.update(buckets or {})
+
+    def buckets(self, name: str) -> int | None:
+        """Number of buckets that table ``name`` is stored in, if it is."""
+        return self._buckets.get(name)
 
     def subset(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {n: self[n] for n in names}
