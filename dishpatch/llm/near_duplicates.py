@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,8 @@ from dishpatch.llm.texts import map_texts
 SIMILARITY = 0.8
 SKETCHES, MINIMA = 16, 3
 GROUP = 48
-CELLS = 1 << 22
+#: Cells that count shingles, the part of them that is added up in one task, and a cell's limit.
+CELLS, BLOCK, FULL = 1 << 22, 1 << 16, (1 << 16) - 1
 
 
 def profiles(docs: DataFrame) -> DataFrame:
@@ -111,20 +113,33 @@ def links_in_groups(met: DataFrame, shingles: DataFrame, round_: int, least: flo
 
 
 def cell_counts(held: DataFrame) -> np.ndarray:
-    """How many shingles of these texts fall into each of `CELLS` cells."""
+    """How many of these texts have a shingle in each of `CELLS` cells; full cells count no further.
+
+    Each task hands over its counts in compressed blocks, however many texts it has read.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CELLS, np.int64)
+        counts = np.zeros(CELLS, np.uint16)
         for batch in batches:
             for text in batch["shingles"]:
-                counts[np.unique(text.values.to_numpy()) & CELLS - 1] += 1
-        seen = np.flatnonzero(counts)
-        for cells in np.array_split(seen, len(seen) // 50_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(counts[cells])], names=["cell", "n"])
-
-    found = held.select("shingles").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(CELLS, np.int64)
-    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return counts
+                cells = np.unique(text.values.to_numpy() & CELLS - 1)
+                counts[cells] += counts[cells] < FULL
+        for block, part in enumerate(np.split(counts, CELLS // BLOCK)):
+            if part.any():
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": [zstandard.compress(part, 1)]})
+
+    def add(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BLOCK, np.int64)
+        for batch in blocks:
+            for part in batch["counts"]:
+                total += np.frombuffer(zstandard.decompress(part.as_py()), np.uint16)
+        yield pa.RecordBatch.from_pydict({"block": batch["block"][:1], "counts": [np.minimum(total, FULL).astype(np.uint16).tobytes()]})
+
+    fields = "block int, counts binary"
+    found = held.select("shingles").mapInArrow(count, fields).groupBy("block").applyInArrow(add, fields).toArrow()
+    counts = np.zeros((CELLS // BLOCK, BLOCK), np.uint16)
+    for block, part in zip(found["block"].to_pylist(), found["counts"].to_pylist()):
+        counts[block] = np.frombuffer(part, np.uint16)
+    return counts.ravel()
 
 
 def rarest_shingles(met: DataFrame, shingles: DataFrame, least: float) -> DataFrame:
