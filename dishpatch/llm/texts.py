@@ -32,23 +32,25 @@ def map_texts(rows: DataFrame, fields: str, make: Callable[[], Callable[[list[st
     """One row per input row: the columns to keep and what the function returns for its text.
 
     `make` runs once per task and returns a function from a list of texts to one
-    list or Arrow array per field. Other columns never leave the JVM.
+    list or Arrow array per field. Other columns never leave the JVM, and a text to keep
+    is sent only once.
     """
-    chosen = rows.select(*keep, F.col(text).cast("string").alias("_whole_text"))
+    others = [c for c in keep if c != text]
+    chosen = rows.select(*others, F.col(text).cast("string").alias(text if text in keep else "_whole_text"))
     added = StructType.fromDDL(fields)
-    schema = StructType([*(chosen.schema[:-1]), *added])
+    kept = len(others) + (text in keep)
+    schema = StructType([*(chosen.schema[:kept]), *added])
     types = [f.type for f in to_arrow_schema(added)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = make()
         for batch in batches:
             for part in slices(batch):
-                *kept, texts = part.columns
                 arrays = [c if isinstance(c, pa.Array) else pa.array(c, t)
-                          for c, t in zip(apply(texts.to_pylist()), types, strict=True)]
-                yield pa.RecordBatch.from_arrays([*kept, *arrays], names=schema.names)
+                          for c, t in zip(apply(part.columns[-1].to_pylist()), types, strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:kept], *arrays], names=schema.names)
 
-    return chosen.mapInArrow(run, schema)
+    return chosen.mapInArrow(run, schema).select(*keep, *added.names)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
