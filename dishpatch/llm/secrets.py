@@ -8,6 +8,7 @@ dictionary of common identifiers; the bytes that it adds are its novelty.
 from __future__ import annotations
 
 import re
+from collections import deque
 from functools import lru_cache
 
 import zstandard
@@ -22,7 +23,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 SENSITIVE = re.compile(r"(?ai)auth|bearer|credential|key|login|pass|private|pwd|secret|signature|token")
-PRIVATE_KEY = re.compile(r"PRIVATE KEY-----\s*([^-]{16,}?)\s*-----END")
+PRIVATE_KEY = re.compile(r"PRIVATE KEY-----\s*+([^-]*+)-----END")
 BETWEEN = re.compile(r"[^A-Za-z0-9]{0,16}")
 CONTEXT, SENSITIVE_WITHIN = 200, 48
 NOVEL_BYTES_PER_CHARACTER = 0.6
@@ -70,13 +71,15 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    blocks = [m.span(1) for m in PRIVATE_KEY.finditer(text)]
-    found += [("novel", a, b) for a, b in blocks if novelty(text, a, b) >= NOVEL_BYTES_PER_CHARACTER]
-    known = sorted(span[1:] for span in found)
-    sensitive_end = None
+    blocks = [(m.start(1), m.start(1) + len(m[1].rstrip())) for m in PRIVATE_KEY.finditer(text)]
+    found += [("novel", a, b) for a, b in blocks if b - a >= 16 and novelty(text, a, b) >= NOVEL_BYTES_PER_CHARACTER]
+    known = deque(sorted(span[1:] for span in found))
+    sensitive_end, reached = None, 0
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        taken = any(a < end and start < b for a, b in known)
+        while known and known[0][0] < end:
+            reached = max(reached, known.popleft()[1])
+        taken = start < reached
         if not (taken or SENSITIVE.search(text, max(0, start - SENSITIVE_WITHIN), start)
                 or sensitive_end is not None and BETWEEN.fullmatch(text, sensitive_end, start)):
             continue
