@@ -18,6 +18,7 @@ from dishpatch.plans import load as L
 from dishpatch.plans import ml as M
 from dishpatch.plans import operations as O
 from dishpatch.plans import quality as Q
+from dishpatch.plans import reach as RE
 from dishpatch.plans import refresh as RF
 from dishpatch.plans import reports as R
 from dishpatch.plans import search as SE
@@ -144,6 +145,10 @@ def items_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.items_ordered_together(_t(spark, data_dir))
 
 
+def restaurant_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RE.restaurant_customer_reach(_t(spark, data_dir))
+
+
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.customer_cohort_retention(_t(spark, data_dir))
 
@@ -314,6 +319,10 @@ def stream_restaurant_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.stream_restaurant_ratings(spark, data_dir, _t(spark, data_dir))
 
 
+def stream_recent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.stream_recent_sales(spark, data_dir)
+
+
 def stream_place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.stream_place_orders(spark, data_dir, _t(spark, data_dir))
 

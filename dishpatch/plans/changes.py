@@ -99,16 +99,24 @@ def audit_order_totals(t: Tables) -> DataFrame:
         "stored_total", "computed_total")
 
 
-def rating_averages(reviews: DataFrame) -> DataFrame:
-    """round(mean rating, 2), half away from zero, per restaurant."""
-    return reviews.groupBy("restaurant_id").agg(
-        X.round_ratio(F.sum("rating"), F.count(F.lit(1)), 2).cast("decimal(3,2)").alias("new_avg"))
+def rating_sums(reviews: DataFrame) -> DataFrame:
+    """Sum and number of the ratings of each restaurant with reviews."""
+    return reviews.groupBy("restaurant_id").agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("review_count"))
+
+
+def with_ratings(restaurants: DataFrame, sums: DataFrame) -> DataFrame:
+    """Restaurants with their mean rating; those without reviews keep the stored one.
+
+    Ratings outside one to five count too. A mean that the column cannot hold, 10 or more, is null.
+    """
+    mean = X.round_ratio(F.col("rating_sum"), F.col("review_count"), 2).try_cast("decimal(3,2)")
+    return (restaurants.join(sums, "restaurant_id", "left")
+            .withColumn("rating_avg", F.when(F.col("review_count") > 0, mean).otherwise(F.col("rating_avg")))
+            .select(*SCHEMAS["restaurants"].fieldNames()))
 
 
 def recomputed_ratings(t: Tables) -> DataFrame:
-    r = t.restaurants.join(rating_averages(t.reviews), "restaurant_id", "left")
-    return r.withColumn("rating_avg", F.coalesce("new_avg", "rating_avg")) \
-        .select(*SCHEMAS["restaurants"].fieldNames())
+    return with_ratings(t.restaurants, rating_sums(t.reviews))
 
 
 def recompute_restaurant_ratings(t: Tables, publish: bool = True) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -284,7 +284,21 @@ def model_quality_report(t: Tables, num_trees: int = 300) -> DataFrame:
 
 def segment_restaurants(t: Tables, k: int = 3, as_of=None) -> Trained:
     """K-means on KPI features divided by their population deviation; the best of
-    several starts. Segments are numbered by ascending mean revenue."""
+    several starts. Segments are numbered by ascending mean revenue. The segments, their
+    sizes (the report) and the model are stored together."""
+    snap = Snapshot.for_job(t, "segment_restaurants", k, as_of)
+    path = f"{snap.path}/model"
+    if not snap.published():
+        segments, model = _fit_segments(t, k, as_of)
+        model.write().overwrite().save(path)
+        segments = snap.replace("segments", segments)
+        snap.replace("segment_sizes", segments.groupBy("segment").agg(F.count(F.lit(1)).alias("restaurants")))
+        snap.publish()
+    return Trained(snap.read("segments"), snap.read("segment_sizes"), KMeansModel.load(path), path)
+
+
+def _fit_segments(t: Tables, k: int, as_of) -> tuple[DataFrame, KMeansModel]:
+    """restaurant_id and segment, and the fitted model."""
     work_root(t.spark)  # sets the checkpoint folder of a local session
     kpi = V.restaurant_kpis(t, as_of).select(
         "restaurant_id", *[F.col(c).cast("double").alias(c) for c in SEGMENT_FEATURES])
@@ -303,9 +317,7 @@ def segment_restaurants(t: Tables, k: int = 3, as_of=None) -> Trained:
     seg = F.lit(None).cast("int")
     for c, i in mapping.items():
         seg = F.when(F.col("cluster") == c, F.lit(i)).otherwise(seg)
-    out = clustered.select("restaurant_id", seg.alias("segment"))
-    sizes = out.groupBy("segment").agg(F.count(F.lit(1)).alias("restaurants")).orderBy("segment")
-    return Trained(out, sizes, model)
+    return clustered.select("restaurant_id", seg.alias("segment")), model
 
 
 def restaurant_segment_points(t: Tables, as_of=None) -> DataFrame:
