@@ -24,6 +24,7 @@ from dishpatch.plans import reports as R
 from dishpatch.plans import search as SE
 from dishpatch.plans import views as V
 from dishpatch.sources.tables import Tables
+from dishpatch.streaming import dispatch_risk as DR
 from dishpatch.streaming import feeds as S
 
 
@@ -323,6 +324,10 @@ def stream_recent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.stream_recent_sales(spark, data_dir)
 
 
+def stream_delivery_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DR.stream_delivery_failure_risk(spark, data_dir, _t(spark, data_dir))
+
+
 def stream_place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.stream_place_orders(spark, data_dir, _t(spark, data_dir))
 

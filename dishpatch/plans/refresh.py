@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from dishpatch.plans import analytics as A
+from dishpatch.plans import baselines as B
 from dishpatch.plans import changes as C
 from dishpatch.plans import demand as D
 from dishpatch.plans import load as L
 from dishpatch.plans import ml as M
 from dishpatch.plans import operations as O
+from dishpatch.plans import reach as RE
 from dishpatch.plans import reports as R
 from dishpatch.plans import views as V
 from dishpatch.sources.csv import export_csv, read_export
@@ -91,6 +93,10 @@ def outputs_of(current: Tables, num_trees: int) -> dict[str, DataFrame]:
         "restaurant_menu_coverage": O.restaurant_menu_coverage(current),
         "items_ordered_together": O.items_ordered_together(current),
         "customer_cohort_retention": O.customer_cohort_retention(current),
+        "restaurant_customer_reach": RE.restaurant_customer_reach(current),
+        "delivery_baselines_as_of_order": B.delivery_baselines_as_of_order(current),
+        "approx_unique_customers_by_restaurant": R.approx_unique_customers_by_restaurant(current),
+        "approx_delivery_minutes_quantiles": R.approx_delivery_minutes_quantiles(current),
         "delivery_minutes_histogram": A.delivery_minutes_histogram(current),
         "delivery_dataset_minutes_histogram": A.delivery_dataset_minutes_histogram(current),
         "vehicle_failure_rates": A.vehicle_failure_rates(current),
@@ -105,6 +111,9 @@ def outputs_of(current: Tables, num_trees: int) -> dict[str, DataFrame]:
         "train_churn_model": M.train_churn_model(current).scored,
         "train_delivery_time_model": M.train_delivery_time_model(current, num_trees).scored,
         "train_delivery_failure_model": M.train_delivery_failure_model(current, num_trees).scored,
+        "train_delivery_time_model_corrected": M.train_delivery_time_model(current, num_trees, corrected=True).scored,
+        "score_delivery_failure_risk": M.score_delivery_failure_risk(current, num_trees),
+        "segment_restaurants": M.segment_restaurants(current).scored,
         "model_quality_report": M.model_quality_report(current, num_trees),
     }
 
