@@ -3,7 +3,7 @@
 A logistic regression on sparse word pairs and triples gives each paragraph a
 probability for every licence family and for none. The probabilities are calibrated on
 paragraphs that the fit has not seen, and a prediction only stands if the paragraph
-also holds most of the word pairs of one of the family's templates. Notices may be wrapped
+also holds most of the word pairs of one of the family's templates and names its version. Notices may be wrapped
 over several lines, with or without comment marks.
 """
 
@@ -52,6 +52,17 @@ TEMPLATES = {
         "Licensed under the Mozilla Public License, version 2.0.",
     ],
 }
+#: Words that a notice must hold, and words that belong to other versions or variants.
+NEEDED = {
+    "Apache-2.0": r"2 0", "CC-BY-4.0": r"4 0", "CC-BY-NC-4.0": r"4 0", "MPL-2.0": r"2 0",
+    "GPL-3.0": r"(version|v) 3|gplv3|gpl 3",
+}
+OTHERS = {
+    "BSD-3-Clause": r"2 clause|bsd 2|simplified bsd",
+    "CC-BY-4.0": r"by (nc|sa|nd)|non ?commercial|share ?alike|no ?deriv\w*",
+    "CC-BY-NC-4.0": r"by nc (sa|nd)|share ?alike|no ?deriv\w*",
+    "GPL-3.0": r"(lesser|library|affero) general public|lgpl\w*|agpl\w*",
+}
 NONE = "none"
 BACKGROUND_ROWS = 400
 VARIANTS, STEPS, STEP, DECAY = 240, 150, 0.1, 1e-3
@@ -74,6 +85,13 @@ def template_share(words: list[str], family: str) -> float:
     return max(len(p & held) / len(p) for p in pairs)
 
 
+def right_version(words: list[str], family: str) -> bool:
+    """Whether the words name this version and variant of a licence and no other one."""
+    text = " ".join(words)
+    named = lambda pattern: re.search(rf"\b({pattern})\b", text) is not None
+    return (family not in NEEDED or named(NEEDED[family])) and not (family in OTHERS and named(OTHERS[family]))
+
+
 TEMPLATE_PAIRS = [{*zip(t, t[1:])} for texts in TEMPLATES.values() for t in map(words_of, texts)]
 #: A notice that starts in a line ends within so many words after it, some added ones included.
 REACH = 2 * max(map(len, TEMPLATE_PAIRS))
@@ -109,7 +127,8 @@ class LicenseModel:
         if family == NONE or chances.max() < 0.5:
             return None
         share = template_share(words, family)
-        return (family, float(chances.max()), share) if share >= TEMPLATE_SHARE else None
+        confirmed = share >= TEMPLATE_SHARE and right_version(words, family)
+        return (family, float(chances.max()), share) if confirmed else None
 
     def find_all(self, text: str) -> list[tuple[int, str, float, float]]:
         """First line and finding of every notice; lines without words end a paragraph."""
