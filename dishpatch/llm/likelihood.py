@@ -1,177 +1,231 @@
 """Masked pseudo-likelihood of texts under a bidirectional window network.
 
-The network predicts every byte symbol from the two before and the two after it. It is
-trained on how often each window occurs in the whole corpus: Spark counts the windows,
-each task improves the network on its share of them, and the results are averaged.
-A window of five symbols out of 32 has 2^25 forms, which bounds the count table and
-lets scoring look up every answer of the finished network.
+The network predicts every token of a text from the three before it and the three after
+it. Each task improves it on the windows of its own texts, and the results are averaged
+after every round. A token's chance is its share of the corpus times what its neighbours
+add to that, scaled by the same sum over tokens drawn from the corpus.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dishpatch.llm.bpe import codec
 from dishpatch.llm.storage import written
-from dishpatch.llm.texts import map_texts, slices
+from dishpatch.llm.texts import map_texts
 
-SYMBOLS, BITS, AROUND = 32, 5, 2
-HIDDEN = 48
-SHARES, ROUNDS, STEPS, BATCH, STEP = 8, 6, 120, 1_024, 0.01
-Weights = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+AROUND = (-3, -2, -1, 1, 2, 3)
+WIDTH, DRAWN = 32, 255
+ROUNDS, SHARE, BATCH, STEP = 4, 1 / 32, 1_024, 0.1
+ROWS, BLOCK = 256, 8_192
+WEIGHTS = "touched binary, embed binary, mix binary, out binary"
+#: One vector per token, the layer over a window's vectors, and each token's output vector.
+Weights = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def symbol_table() -> np.ndarray:
-    """Symbol of each byte: letters without case, white space, digits, other signs, and two
-    for the first and further bytes of other characters. Symbol 0 stands beyond the text."""
-    table = np.full(256, 29, np.uint32)
-    for letter in range(26):
-        table[[ord("a") + letter, ord("A") + letter]] = letter + 1
-    table[[*b" \t\n\r\v\f"]] = 27
-    table[ord("0"):ord("9") + 1] = 28
-    table[0xC0:], table[0x80:0xC0] = 30, 31
-    return table
+def encode_texts(docs: DataFrame, spec: str) -> DataFrame:
+    """doc_id and ids array<int> of every text; none for a null one."""
+    shared = docs.sparkSession.sparkContext.broadcast(spec)
 
+    def make():
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
+        coder = codec(shared.value)
 
-TABLE = symbol_table()
+        def apply(texts):
+            encoded = coder.encode([text or "" for text in texts])
+            offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
+            return [pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(encoded), np.int32, offsets[-1]))]
 
+        return apply
 
-def windows(text: str | None) -> np.ndarray:
-    """One number per byte of a text: the symbols around it, and in the last bits its own."""
-    own = TABLE[np.frombuffer((text or "").encode(), np.uint8)]
-    edge = np.zeros(AROUND, np.uint32)
-    all_, n = np.concatenate([edge, own, edge]), len(own)
-    before2, before1, after1, after2 = (all_[i:i + n] for i in (0, 1, 3, 4))
-    return (((before2 << BITS | before1) << BITS | after1) << BITS | after2) << BITS | own
+    return map_texts(docs, "ids array<int>", make)
 
 
-def count_windows(docs: DataFrame) -> DataFrame:
-    """window int, n long: how often each window occurs in all texts."""
+def count_tokens(tokens: DataFrame) -> np.ndarray:
+    """How often each token occurs in all texts; as long as the highest id asks for."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << BITS * (2 * AROUND + 1), np.int32)
+        counts = np.zeros(0, np.int64)
         for batch in batches:
-            for part in slices(batch):
-                found = [windows(t) for t in part.column(0).to_pylist()]
-                values, times = np.unique(np.concatenate(found), return_counts=True)
-                counts[values] += times.astype(np.int32)
+            more = np.bincount(batch.column(0).flatten())
+            counts, more = sorted((counts, more), key=len)
+            more[:len(counts)] += counts
+            counts = more
         seen = np.flatnonzero(counts)
-        for rows in np.array_split(seen, len(seen) // 50_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(rows.astype(np.int32)), pa.array(counts[rows].astype(np.int64))],
-                                             names=["window", "n"])
-
-    return (docs.select("text").mapInArrow(count, "window int, n long")
-            .groupBy("window").agg(F.sum("n").alias("n")))
-
-
-def fresh_weights(seed: int = 5) -> Weights:
-    draw = np.random.default_rng(seed)
-    shapes = ((2 * AROUND, SYMBOLS, HIDDEN), (HIDDEN,), (HIDDEN, SYMBOLS), (SYMBOLS,))
-    return tuple((draw.standard_normal(s) * 0.2).astype(np.float32) for s in shapes)
-
-
-def around(window: np.ndarray) -> list[np.ndarray]:
-    """The four symbols around the middle one."""
-    return [window >> BITS * shift & SYMBOLS - 1 for shift in (4, 3, 2, 1)]
-
-
-def log_chances(weights: Weights, given: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of every symbol in the middle, and the hidden layer."""
-    embed, bias, out, last = weights
-    hidden = np.tanh(sum(embed[i][g] for i, g in enumerate(given)) + bias)
-    scores = hidden @ out + last
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True)), hidden
-
-
-def improve(weights: Weights, window: np.ndarray, n: np.ndarray, seed: int, step: float) -> Weights:
-    """Adam steps on windows drawn in proportion to their counts."""
-    weights = tuple(w.copy() for w in weights)
-    mean, spread = ([np.zeros_like(w) for w in weights] for _ in range(2))
-    symbols = np.arange(SYMBOLS)[:, None]
-    draw, total = np.random.default_rng(seed), np.cumsum(n, dtype=np.float64)
-    for t in range(1, STEPS + 1):
-        used = window[np.searchsorted(total, draw.random(BATCH) * total[-1], side="right").clip(0, len(n) - 1)]
-        given = around(used)
-        logs, hidden = log_chances(weights, given)
-        error = np.exp(logs)
-        error[np.arange(BATCH), used & SYMBOLS - 1] -= 1
-        error /= BATCH
-        back = error @ weights[2].T * (1 - hidden**2)
-        embed = np.stack([(g == symbols).astype(np.float32) @ back for g in given])
-        for i, slope in enumerate((embed, back.sum(0), hidden.T @ error, error.sum(0))):
-            mean[i] = 0.9 * mean[i] + 0.1 * slope
-            spread[i] = 0.99 * spread[i] + 0.01 * slope**2
-            weights[i][...] -= step * mean[i] / (1 - 0.9**t) / (np.sqrt(spread[i] / (1 - 0.99**t)) + 1e-7)
-    return weights
-
-
-def share_trainer(weights: Weights, round_: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Improves the weights on one share of the counted windows."""
-    def train(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("window")
-        seed = SHARES * round_ + int(rows["share"].iloc[0])
-        better = improve(weights, rows["window"].to_numpy(), rows["n"].to_numpy(), seed, STEP / (1 + round_))
-        return pd.DataFrame({"share": rows["share"].iloc[:1], "n": float(rows["n"].sum()),
-                             "weights": [np.concatenate([w.ravel() for w in better]).tolist()]})
+        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(counts[seen])], names=["token", "n"])
+
+    found = (tokens.select("ids").mapInArrow(count, "token int, n long")
+             .groupBy("token").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros(found["token"].max() + 1 if len(found) else 1, np.int64)
+    counts[found["token"]] = found["n"]
+    return counts
+
+
+def laid_out(lists: pa.ListArray, beyond: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids in one row with a gap of `beyond` around each text, the place of each id, and text lengths."""
+    ids, lengths = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
+    gap = max(AROUND)
+    places = np.arange(len(ids)) + gap * np.repeat(np.arange(1, len(lengths) + 1), lengths)
+    row = np.full(len(ids) + gap * (len(lengths) + 1), beyond, np.int32)
+    # Tokens that the counted corpus lacks count as the place beyond a text.
+    row[places] = np.minimum(ids, beyond)
+    return row, places, lengths
+
+
+class Network:
+    """Weights with the corpus shares of the tokens; the last row of each table stands beyond the texts."""
+
+    def __init__(self, counts: np.ndarray, weights: Weights | None = None):
+        draw, size = np.random.default_rng(5), len(counts) + 1
+        self.counts = counts
+        smooth = np.append(counts, 0) + 1.0
+        self.log_share = np.log(smooth / smooth.sum()).astype(np.float32)
+        self.cumulative = np.cumsum(smooth / smooth.sum())
+        self.weights = weights or tuple(a.astype(np.float32) for a in (
+            draw.standard_normal((size, WIDTH)) * 0.3,
+            draw.standard_normal((len(AROUND) * WIDTH, WIDTH)) / np.sqrt(len(AROUND) * WIDTH),
+            np.zeros((size, WIDTH + 1))))
+
+    def drawn(self, start: float) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens at even steps through the corpus shares, and how often each was met."""
+        found = np.searchsorted(self.cumulative, (np.arange(DRAWN) + start) / DRAWN)
+        return np.unique(found.clip(0, len(self.counts)), return_counts=True)
+
+    def forward(self, row: np.ndarray, places: np.ndarray, start: float = 0.5):
+        """The log-lift of each token by its neighbours, and what learning needs besides."""
+        embed, mix, out = self.weights
+        given = row[places[:, None] + np.array(AROUND)]
+        inputs = embed[given].reshape(len(places), len(AROUND) * WIDTH)
+        hidden = np.ones((len(places), WIDTH + 1), np.float32)
+        np.tanh(inputs @ mix, out=hidden[:, :-1])
+        others, times = self.drawn(start)
+        own = np.exp(np.einsum("ij,ij->i", hidden, out[row[places]]).clip(-30, 30))
+        rest = np.exp((hidden @ out[others].T).clip(-30, 30)) * times.astype(np.float32)
+        total = own + rest.sum(1)
+        return np.log(own / total * (DRAWN + 1)), (given, inputs, hidden, others, own / total, rest / total[:, None])
+
+    def log_chances(self, row: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Log-probability of the token at each place, given its neighbours."""
+        parts = [self.forward(row, part)[0] + self.log_share[row[part]]
+                 for part in np.array_split(places, len(places) // BLOCK + 1)]
+        return np.concatenate(parts).astype(np.float64)
+
+
+class Learner(Network):
+    """Improves a copy of the weights by steps that shrink where much was learnt."""
+
+    def __init__(self, network: Network, step: float):
+        super().__init__(network.counts, tuple(w.copy() for w in network.weights))
+        self.step, self.touched = step, np.zeros(len(network.counts) + 1, np.float32)
+        self.learnt = [np.full_like(w, 1e-6) for w in self.weights]
+
+    def descend(self, which: int, rows: np.ndarray | slice, slope: np.ndarray) -> None:
+        self.learnt[which][rows] += slope**2
+        self.weights[which][rows] -= self.step * slope / np.sqrt(self.learnt[which][rows])
+
+    def learn(self, row: np.ndarray, places: np.ndarray, start: float) -> None:
+        _, (given, inputs, hidden, others, own, rest) = self.forward(row, places, start)
+        _, mix, out = self.weights
+        tokens, miss = row[places], ((own - 1) / len(places))[:, None]
+        rest /= len(places)
+        back = (miss * out[tokens] + rest @ out[others])[:, :-1] * (1 - hidden[:, :-1]**2)
+        before = (back @ mix.T).reshape(-1, WIDTH)
+        self.descend(1, slice(None), inputs.T @ back)
+        self.descend(0, *summed(given.ravel(), before))
+        self.descend(2, *summed(np.concatenate([tokens, others]), np.concatenate([miss * hidden, rest.T @ hidden])))
+        self.touched += np.bincount(tokens, minlength=len(self.touched))
+
+
+def summed(tokens: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token once, with the sum of its slopes."""
+    order = np.argsort(tokens, kind="stable")
+    tokens = tokens[order]
+    first = np.flatnonzero(np.diff(tokens, prepend=-1))
+    return tokens[first], np.add.reduceat(slopes[order], first)
+
+
+def packed(arrays: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([a.astype(np.float32).tobytes()]) for a in arrays],
+                                      names=["touched", "embed", "mix", "out"])
+
+
+def unpacked(cells: list[bytes]) -> list[np.ndarray]:
+    touched, embed, mix, out = (np.frombuffer(c, np.float32) for c in cells)
+    return [touched, embed.reshape(-1, WIDTH), mix.reshape(-1, WIDTH), out.reshape(-1, WIDTH + 1)]
+
+
+def trainer(network: Network, round_: int, share: float) -> Callable:
+    """Improves the weights on a share of the windows in each text of a task."""
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        learner, draw = Learner(network, STEP / (1 + round_)), np.random.default_rng(round_)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                row, places, _ = laid_out(batch.column(0).slice(start, ROWS), len(network.counts))
+                chosen = draw.permutation(places[draw.random(len(places)) < share])
+                for part in np.array_split(chosen, len(chosen) // BATCH + 1):
+                    if len(part):
+                        learner.learn(row, part, draw.random())
+        if learner.touched.any():
+            yield packed([learner.touched, *learner.weights])
 
     return train
 
 
-def unpacked(flat: np.ndarray) -> Weights:
-    like = fresh_weights()
-    parts = np.split(flat.astype(np.float32), np.cumsum([w.size for w in like])[:-1])
-    return tuple(part.reshape(w.shape) for part, w in zip(parts, like))
+def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of several weights; a token's vectors count by how often each task met it."""
+    sums = None
+    for cells in chain.from_iterable(zip(*(c.to_pylist() for c in b.columns)) for b in batches):
+        touched, embed, mix, out = unpacked(cells)
+        often, all_ = touched[:, None] + 1e-3, touched.sum()
+        more = [touched, embed * often, mix * all_, out * often, often, all_]
+        sums = [a + b for a, b in zip(sums, more)] if sums else more
+    if sums:
+        touched, embed, mix, out, often, all_ = sums
+        yield packed([touched, embed / often, mix / all_, out / often])
 
 
-def train_windows(docs: DataFrame) -> Weights:
-    """A network trained on all windows of all texts; untrained if there are none."""
-    share = F.pmod(F.xxhash64("window"), F.lit(SHARES)).cast("int")
-    counts = written(count_windows(docs).withColumn("share", share), "windows")
-    weights = fresh_weights()
+def train_network(tokens: DataFrame, share: float = SHARE) -> Network:
+    """A network trained on the texts' ids; untrained if there are none.
+
+    Each round learns from another `share` of all windows, so training grows with the corpus.
+    """
+    network = Network(count_tokens(tokens))
     for round_ in range(ROUNDS):
-        found = counts.repartition(SHARES, "share").groupBy("share").applyInPandas(
-            share_trainer(weights, round_), "share int, n double, weights array<float>").collect()
-        if not found:
+        found = written(tokens.select("ids").mapInArrow(trainer(network, round_, share), WEIGHTS), "weights")
+        some = found.coalesce(16).mapInArrow(averaged, WEIGHTS)
+        rows = some.repartition(1).mapInArrow(averaged, WEIGHTS).collect()
+        if not rows:
             break
-        found.sort(key=lambda r: r.share)
-        weights = unpacked(np.average([r.weights for r in found], axis=0, weights=[r.n for r in found]))
-    return weights
-
-
-@lru_cache(1)
-def answers(packed: bytes) -> np.ndarray:
-    """Log-probability of every possible window's middle symbol."""
-    weights = unpacked(np.frombuffer(packed, np.float32))
-    contexts = np.arange(1 << 2 * AROUND * BITS, dtype=np.uint32) << BITS
-    return np.concatenate([log_chances(weights, around(part))[0].astype(np.float16).ravel()
-                           for part in np.array_split(contexts, 64)])
+        network = Network(network.counts, tuple(unpacked([*map(bytes, rows[0])])[1:]))
+    return network
 
 
-def score_documents(docs: DataFrame, weights: Weights) -> DataFrame:
-    """Per document: doc_id, n_symbols long, log_likelihood double, per_symbol double.
+def score_tokens(tokens: DataFrame, network: Network) -> DataFrame:
+    """Per document: doc_id, n_tokens long, log_likelihood double, per_token double.
 
-    The likelihood sums the log-probability of every byte given its neighbours; the last
+    The likelihood sums the log-probability of every token given its neighbours; the last
     column is its mean, null for a null or empty text. Rows are independent.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(b"".join(w.astype(np.float32).tobytes() for w in weights))
+    shared = tokens.sparkSession.sparkContext.broadcast(network)
 
-    def make():
-        known = answers(shared.value)
-
-        def apply(texts):
-            sizes, sums = [], []
-            for text in texts:
-                found = known[windows(text)]
-                sizes.append(len(found))
-                sums.append(float(found.sum(dtype=np.float64)))
-            return sizes, sums, [s / n if n else None for s, n in zip(sums, sizes)]
-
-        return apply
-
-    return map_texts(docs, "n_symbols long, log_likelihood double, per_symbol double", make)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(start, ROWS) for start in range(0, batch.num_rows, ROWS)):
+                row, places, lengths = laid_out(part.column(1), len(shared.value.counts))
+                ends = np.cumsum(lengths)
+                sums = np.append(0, np.cumsum(shared.value.log_chances(row, places)))
+                total = sums[ends] - sums[ends - lengths]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(lengths.astype(np.int64)), pa.array(total),
+                     pa.array(total / np.maximum(lengths, 1), mask=lengths == 0)],
+                    names=["doc_id", "n_tokens", "log_likelihood", "per_token"])
+
+    key = tokens.schema["doc_id"].dataType.simpleString()
+    return tokens.select("doc_id", "ids").mapInArrow(
+        score, f"doc_id {key}, n_tokens long, log_likelihood double, per_token double")

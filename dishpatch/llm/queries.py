@@ -10,10 +10,11 @@ from dishpatch.llm.decontamination import find_passages
 from dishpatch.llm.languages import predict_languages, train_languages
 from dishpatch.llm.lexical_search import search_documents
 from dishpatch.llm.licenses import find_licenses, train_licenses
-from dishpatch.llm.likelihood import score_documents, train_windows
+from dishpatch.llm.likelihood import encode_texts, score_tokens, train_network
 from dishpatch.llm.near_duplicates import near_duplicate_classes
 from dishpatch.llm.quality import grade_documents, label_grades, train_quality
 from dishpatch.llm.secrets import scan_secrets, spans_text
+from dishpatch.llm.storage import written
 from dishpatch.llm.texts import read_table, sha256
 from dishpatch.llm.token_counts import count_tokens
 from dishpatch.llm.urls import judge_urls
@@ -81,8 +82,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How well every document fits the corpus, by masked pseudo-likelihood."""
-    docs = read_table(spark, folder, "documents")
-    return score_documents(docs, train_windows(docs))
+    tokens = written(encode_texts(read_table(spark, folder, "documents"), tokenizer_spec()), "tokens")
+    return score_tokens(tokens, train_network(tokens))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
