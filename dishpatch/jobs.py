@@ -138,6 +138,10 @@ def courier_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.courier_daily_load(_t(spark, data_dir))
 
 
+def courier_overlapping_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.courier_overlapping_deliveries(_t(spark, data_dir))
+
+
 def restaurant_menu_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.restaurant_menu_coverage(_t(spark, data_dir))
 

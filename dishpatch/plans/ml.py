@@ -9,6 +9,8 @@ with its model as one pipeline, in a snapshot tied to the tables it learnt from.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -60,10 +62,17 @@ def delivery_rows(t: Tables, as_of=None, zero_fill: bool = True) -> DataFrame:
     """The delivery dataset for the models; numeric NULLs as 0 by default
     (so unfinished deliveries train as 0 minutes, as the notebook did)."""
     d = V.delivery_performance(t, as_of)
-    if zero_fill:
-        numeric = [f.name for f in d.schema.fields if f.dataType.typeName() != "string"]
-        d = d.fillna(0, subset=numeric)
-    return d
+    return fill_numbers(d, [c for c in d.columns if c != CATEGORICAL]) if zero_fill else d
+
+
+def fill_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns as numbers, with 0 for nulls and for text that is not a finite number.
+
+    Text becomes double; columns that are numbers already keep their type.
+    """
+    text = {c: F.col(c).try_cast("double") for c in columns if rows.schema[c].dataType.typeName() == "string"}
+    finite = {c: F.when(F.abs(n) < float("inf"), n) for c, n in text.items()}
+    return rows.withColumns(finite).fillna(0, subset=[*columns])
 
 
 def delivery_holdout_splits(t: Tables, as_of=None, fraction: float = 0.2,

@@ -90,6 +90,7 @@ def outputs_of(current: Tables, num_trees: int) -> dict[str, DataFrame]:
         "daily_order_activity": R.daily_order_activity(current),
         "reconcile_payments": O.reconcile_payments(current),
         "courier_daily_load": O.courier_daily_load(current),
+        "courier_overlapping_deliveries": O.courier_overlapping_deliveries(current),
         "restaurant_menu_coverage": O.restaurant_menu_coverage(current),
         "items_ordered_together": O.items_ordered_together(current),
         "customer_cohort_retention": O.customer_cohort_retention(current),
