@@ -163,6 +163,7 @@ def unpacked(cells: list[bytes]) -> list[np.ndarray]:
 def trainer(network: Network, round_: int, share: float) -> Callable:
     """Improves the weights on a share of the windows in each text of a task."""
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec.cache_clear()  # Python workers are used again, and the encoder's words fill much memory
         learner, draw = Learner(network, STEP / (1 + round_)), np.random.default_rng(round_)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
@@ -215,6 +216,7 @@ def score_tokens(tokens: DataFrame, network: Network) -> DataFrame:
     shared = tokens.sparkSession.sparkContext.broadcast(network)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec.cache_clear()
         for batch in batches:
             for part in (batch.slice(start, ROWS) for start in range(0, batch.num_rows, ROWS)):
                 row, places, lengths = laid_out(part.column(1), len(shared.value.counts))
