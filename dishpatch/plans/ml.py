@@ -62,7 +62,10 @@ def delivery_rows(t: Tables, as_of=None, zero_fill: bool = True) -> DataFrame:
     """The delivery dataset for the models; numeric NULLs as 0 by default
     (so unfinished deliveries train as 0 minutes, as the notebook did)."""
     d = V.delivery_performance(t, as_of)
-    return fill_numbers(d, [c for c in d.columns if c != CATEGORICAL]) if zero_fill else d
+    if zero_fill:
+        numeric = [f.name for f in d.schema.fields if f.dataType.typeName() != "string"]
+        d = d.fillna(0, subset=numeric)
+    return d
 
 
 def fill_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
