@@ -26,6 +26,7 @@ from dishpatch.plans import views as V
 from dishpatch.sources.tables import Tables
 from dishpatch.streaming import dispatch_risk as DR
 from dishpatch.streaming import feeds as S
+from dishpatch.streaming import restaurant_kpis as RK
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -324,6 +325,10 @@ def stream_restaurant_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.stream_restaurant_ratings(spark, data_dir, _t(spark, data_dir))
 
 
+def stream_restaurant_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RK.stream_restaurant_kpis(spark, data_dir, _t(spark, data_dir))
+
+
 def stream_recent_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.stream_recent_sales(spark, data_dir)
 

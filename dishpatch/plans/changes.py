@@ -279,10 +279,17 @@ def resolve_basket_requests(t: Tables, changes: DataFrame) -> DataFrame:
     return req.withColumn("reject_reason", reason).drop("_c", "_r", "_a", "repeated", "bad_qty")
 
 
+def highest_ids(t: Tables) -> tuple[int, int]:
+    """The last order_id and payment_id that were given out."""
+    order = t.food_orders.agg(F.max("order_id")).first()[0]
+    payment = t.payments.agg(F.max("payment_id")).first()[0]
+    return ORDER_ID_BASE if order is None else order, PAYMENT_ID_BASE if payment is None else payment
+
+
 def place_orders(t: Tables, changes: DataFrame | None = None,
-                 snapshot: Snapshot | None = None) -> DataFrame:
+                 snapshot: Snapshot | None = None, last_ids: tuple[int, int] | None = None) -> DataFrame:
     """Turn basket requests into placed orders with lines and a pending card
-    payment; ids continue from the current maxima without gaps.
+    payment; ids continue without gaps from the given last ones or the current maxima.
 
     Appends to food_orders, order_lines and payments (only the new rows are
     written) and keeps rejected requests, all in one snapshot. Returns one
@@ -294,10 +301,7 @@ def place_orders(t: Tables, changes: DataFrame | None = None,
         decided = snap.replace("order_decisions", resolve_basket_requests(t, changes))
         accepted = with_sequence(decided.filter(F.col("reject_reason").isNull()),
                                  ["arrived_at", "change_id"], "rank")
-        max_order = t.food_orders.agg(F.max("order_id")).first()[0]
-        max_payment = t.payments.agg(F.max("payment_id")).first()[0]
-        base_o = ORDER_ID_BASE if max_order is None else max_order
-        base_p = PAYMENT_ID_BASE if max_payment is None else max_payment
+        base_o, base_p = last_ids or highest_ids(t)
         accepted = (accepted
                     .withColumn("new_order_id", F.lit(base_o).cast("bigint") + F.col("rank"))
                     .withColumn("new_payment_id", F.lit(base_p).cast("bigint") + F.col("rank")))
@@ -318,6 +322,9 @@ def place_orders(t: Tables, changes: DataFrame | None = None,
                           total_of(F.col("subtotal"), fee).alias("total"),
                           F.col("line_count").cast("int").alias("line_count")))
         placed = snap.replace("placed_requests", placed)
+        count = placed.count()
+        snap.replace("last_ids", t.spark.createDataFrame(
+            [(base_o + count, base_p + count)], "order_id bigint, payment_id bigint"))
         snap.append("food_orders", t, placed.select(
             F.col("new_order_id").alias("order_id"), "customer_id", "restaurant_id", "address_id",
             F.col("changed_at").alias("order_time"), F.lit("placed").alias("status"),

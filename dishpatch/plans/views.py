@@ -254,9 +254,14 @@ def restaurant_kpis(t: Tables, as_of: dt.date | str | None = None) -> DataFrame:
                  F.avg(X.is_status("status", "failed").cast("int")).alias("fail_rate")))
     menu = t.menu_items.groupBy("restaurant_id").agg(
         F.count_distinct("item_id").alias("menu_items_count"))
-    df = (t.restaurants.select("restaurant_id", F.col("name").alias("restaurant_name"))
-          .join(orders, "restaurant_id", "left").join(reviews, "restaurant_id", "left")
-          .join(deliv, "restaurant_id", "left").join(menu, "restaurant_id", "left"))
+    return kpi_columns(
+        t.restaurants.select("restaurant_id", F.col("name").alias("restaurant_name"))
+        .join(orders, "restaurant_id", "left").join(reviews, "restaurant_id", "left")
+        .join(deliv, "restaurant_id", "left").join(menu, "restaurant_id", "left"))
+
+
+def kpi_columns(df: DataFrame) -> DataFrame:
+    """The restaurant feature table from its figures, which are null where nothing was counted."""
     zero = F.lit(0)
     revenue = F.coalesce(F.col("revenue"), zero.cast("decimal(20,2)")).cast("decimal(20,2)")
     return df.select(

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dishpatch import __version__
-from dishpatch.sources.tables import BUCKET_KEYS, SCHEMAS, Tables
+from dishpatch.sources.tables import BUCKET_KEYS, DERIVED_KEYS, DERIVED_SCHEMAS, SCHEMAS, Tables
 
 MANIFEST = "_manifest"
 #: So many datasets of added rows, or versions of a bucket, are merged into one.
@@ -80,7 +80,8 @@ def file_versions(spark: SparkSession, paths: list[str]) -> list[str]:
 
 def bucket_of(name: str, buckets: int) -> Column:
     """The bucket of a row of table ``name``, or of any row with the table's bucket key."""
-    return F.pmod(F.xxhash64(F.col(BUCKET_KEYS[name]).cast("bigint")), F.lit(buckets)).cast("int")
+    key = BUCKET_KEYS.get(name) or DERIVED_KEYS[name]
+    return F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(buckets)).cast("int")
 
 
 def bucket_in(path: str) -> int | None:
@@ -100,11 +101,12 @@ def input_identity(t: Tables) -> list[str]:
 
 def read_paths(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
     """Table ``name`` as these paths hold it."""
-    if name not in SCHEMAS:
+    schema = SCHEMAS.get(name) or DERIVED_SCHEMAS.get(name)
+    if schema is None:
         return spark.read.parquet(*paths)
     if not paths:
-        return spark.createDataFrame([], SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(*paths)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 class Snapshot:
@@ -196,7 +198,7 @@ class Snapshot:
         buckets = self.buckets[name]
         (df.withColumn("_bucket", bucket_of(name, buckets)).repartition(buckets, "_bucket")
          .write.mode("overwrite").partitionBy("_bucket").parquet(target))
-        files = self.spark.read.schema(SCHEMAS[name]).parquet(target).inputFiles()
+        files = read_paths(self.spark, name, [target]).inputFiles()
         return [f"{target}/_bucket={b}" for b in sorted({bucket_in(f) for f in files})]
 
     def publish(self) -> None:

@@ -103,6 +103,11 @@ BUCKET_KEYS: dict[str, str] = {
 }
 
 
+#: Tables that jobs derive and keep in buckets of the named key. Data folders don't hold them.
+DERIVED_KEYS = {"restaurant_customers": "customer_id"}
+DERIVED_SCHEMAS = {"restaurant_customers": "restaurant_id bigint, customer_id bigint, before bigint, orders bigint"}
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of one table below a data folder (one Parquet dataset each)."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
