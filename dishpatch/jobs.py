@@ -21,6 +21,7 @@ from dishpatch.plans import quality as Q
 from dishpatch.plans import reach as RE
 from dishpatch.plans import refresh as RF
 from dishpatch.plans import reports as R
+from dishpatch.plans import returning as RC
 from dishpatch.plans import search as SE
 from dishpatch.plans import views as V
 from dishpatch.sources.tables import Tables
@@ -311,6 +312,10 @@ def forecast_restaurant_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.forecast_restaurant_demand(_t(spark, data_dir)).scored
 
 
+def forecast_customer_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RC.forecast_customer_return(_t(spark, data_dir)).scored
+
+
 # --- streams ----------------------------------------------------------------
 
 def ingest_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:

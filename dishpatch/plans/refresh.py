@@ -19,6 +19,7 @@ from dishpatch.plans import ml as M
 from dishpatch.plans import operations as O
 from dishpatch.plans import reach as RE
 from dishpatch.plans import reports as R
+from dishpatch.plans import returning as RC
 from dishpatch.plans import views as V
 from dishpatch.sources.csv import export_csv, read_export
 from dishpatch.sources.storage import Snapshot, input_identity, run_key, work_root
@@ -109,6 +110,7 @@ def outputs_of(current: Tables, num_trees: int) -> dict[str, DataFrame]:
         "churn_dataset": M.churn_dataset(current),
         "restaurant_demand_dataset": D.restaurant_demand_dataset(current),
         "forecast_restaurant_demand": D.forecast_restaurant_demand(current).scored,
+        "forecast_customer_return": RC.forecast_customer_return(current).scored,
         "train_churn_model": M.train_churn_model(current).scored,
         "train_delivery_time_model": M.train_delivery_time_model(current, num_trees).scored,
         "train_delivery_failure_model": M.train_delivery_failure_model(current, num_trees).scored,
