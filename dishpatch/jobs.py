@@ -19,6 +19,7 @@ from dishpatch.plans import ml as M
 from dishpatch.plans import operations as O
 from dishpatch.plans import quality as Q
 from dishpatch.plans import reach as RE
+from dishpatch.plans import recommendations as RR
 from dishpatch.plans import refresh as RF
 from dishpatch.plans import reports as R
 from dishpatch.plans import returning as RC
@@ -312,6 +313,10 @@ def forecast_restaurant_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.forecast_restaurant_demand(_t(spark, data_dir)).scored
 
 
+def recommend_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RR.recommend_restaurants(_t(spark, data_dir)).scored
+
+
 def forecast_customer_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return RC.forecast_customer_return(_t(spark, data_dir)).scored
 
