@@ -17,6 +17,7 @@ from dishpatch.plans import demand as D
 from dishpatch.plans import load as L
 from dishpatch.plans import ml as M
 from dishpatch.plans import operations as O
+from dishpatch.plans import promises as PR
 from dishpatch.plans import quality as Q
 from dishpatch.plans import reach as RE
 from dishpatch.plans import recommendations as RR
@@ -317,6 +318,10 @@ def recommend_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     return RR.recommend_restaurants(_t(spark, data_dir)).scored
 
 
+def promise_arrival_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.promise_arrival_times(_t(spark, data_dir)).scored
+
+
 def forecast_customer_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return RC.forecast_customer_return(_t(spark, data_dir)).scored
 

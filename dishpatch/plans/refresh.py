@@ -17,6 +17,7 @@ from dishpatch.plans import demand as D
 from dishpatch.plans import load as L
 from dishpatch.plans import ml as M
 from dishpatch.plans import operations as O
+from dishpatch.plans import promises as PR
 from dishpatch.plans import reach as RE
 from dishpatch.plans import recommendations as RR
 from dishpatch.plans import reports as R
@@ -113,6 +114,7 @@ def outputs_of(current: Tables, num_trees: int) -> dict[str, DataFrame]:
         "forecast_restaurant_demand": D.forecast_restaurant_demand(current).scored,
         "forecast_customer_return": RC.forecast_customer_return(current).scored,
         "recommend_restaurants": RR.recommend_restaurants(current).scored,
+        "promise_arrival_times": PR.promise_arrival_times(current).scored,
         "train_churn_model": M.train_churn_model(current).scored,
         "train_delivery_time_model": M.train_delivery_time_model(current, num_trees).scored,
         "train_delivery_failure_model": M.train_delivery_failure_model(current, num_trees).scored,
