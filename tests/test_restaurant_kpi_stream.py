@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -52,6 +54,11 @@ def test_stream_equals_rebuilt_table(spark, sf0001, tmp_path):
     rebuilt = sorted(map(tuple, expected.collect()))
     assert sorted(map(tuple, got.collect())) == rebuilt
     assert rebuilt != sorted(map(tuple, V.restaurant_kpis(given).collect()))
+    # As if the last micro-batch had stopped before it was committed, so that it runs again.
+    for name in ("2", ".2.crc"):
+        (tmp_path / "out/_checkpoint/commits" / name).unlink(missing_ok=True)
+    shutil.rmtree(tmp_path / "out/committed/batch=2")
     again = stream_restaurant_kpis(spark, source, given, out_root=out, buckets=4)
     assert sorted(map(tuple, again.collect())) == rebuilt
+    assert (tmp_path / "out/committed/batch=2").exists()
     assert 0 < len(written) <= len(rebuilt)
