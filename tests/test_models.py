@@ -6,6 +6,9 @@ import math
 import os
 
 import pandas as pd
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 
 from dishpatch.plans import ml as M
 from dishpatch.plans import reports as R
@@ -27,6 +30,17 @@ def test_failure_model_ranks_failures_higher(spark, sf001):
     assert auc >= 0.6
 
 
+def test_forest_rows_of_one_leaf_lie_together(spark):
+    rows = spark.range(3_000).selectExpr("id % 2900 AS key", "double(id * 7 % 31) AS x", "double(id * 7 % 31 div 4) AS y")
+    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows).select("key", "y", "features")
+    laid = M.leaves_together(rows, DecisionTreeRegressor(labelCol="y", maxDepth=3))
+    assert sorted(laid.select("key", "y").collect()) == sorted(rows.select("key", "y").collect())
+    parts = laid.select(F.spark_partition_id().alias("part"), "leaf").toPandas().groupby("part").leaf
+    assert len(parts) == M.LEAST_PARTS
+    for _, leaves in parts:
+        assert leaves.nunique() > 1 and (leaves != leaves.shift()).sum() == leaves.nunique()
+
+
 def test_segments_are_nearest_centroid(spark, sf001):
     seg = M.segment_restaurants(Tables.read(spark, sf001)).scored.toPandas()
     assert set(seg.segment) == {0, 1, 2}
