@@ -288,7 +288,7 @@ def train_delivery_failure_model(t: Tables, num_trees: int = 300, max_depth: int
         weighted = train.withColumn("weight", F.expr(f"CASE failed_flag {' '.join(weights)} END"))
         forest = RandomForestClassifier(labelCol="failed_flag", weightCol="weight", numTrees=num_trees,
                                         maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=SEED)
-        return Pipeline(stages=[*preprocessing(train), forest]).fit(weighted)
+        return fit_forest(weighted, forest)
 
     def report(scored):
         auc = BinaryClassificationEvaluator(labelCol="failed_flag", rawPredictionCol="probability") \
