@@ -5,13 +5,15 @@ from __future__ import annotations
 import ast
 import random
 import sysconfig
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from dishpatch.llm.bpe import tokenizer_spec
-from dishpatch.llm.likelihood import AROUND, DRAWN, encode_texts, score_tokens, train_network
+from dishpatch.llm.likelihood import (AROUND, DRAWN, ROUNDS, Network, count_tokens, encode_texts, score_tokens,
+                                      train_network, trainer, unpacked)
 
 
 def tokens(spark, texts):
@@ -81,3 +83,16 @@ def test_scores_are_the_plain_sums(spark):
         assert row.per_token == (pytest.approx(total / len(doc.ids), rel=1e-4) if doc.ids else None)
     empty = coded.limit(0)
     assert score_tokens(empty, train_network(empty)).count() == 0
+
+
+def test_every_window_is_learnt_from_once(spark):
+    coded = tokens(spark, ["the cat sat on the mat " * 40, None, "mat", "the dog sat on the log " * 50])
+    network = Network(count_tokens(coded))
+    batches = coded.select("ids").toArrow().to_batches()
+    learnt = np.zeros(len(network.counts) + 1)
+    for round_ in range(ROUNDS):
+        for cells in chain.from_iterable(b.to_pylist() for b in trainer(network, round_, ROUNDS)(iter(batches))):
+            met, times, *_ = unpacked([*cells.values()])
+            assert len(met) * 5 < len(learnt)  # vectors that stay as they were are not sent
+            learnt[met] += times
+    assert (learnt[:-1] == network.counts).all()
